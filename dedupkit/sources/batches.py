@@ -63,6 +63,8 @@ def append_batches(df: DataFrame, path: str, token_col: str) -> list[str]:
     (
         pending.withColumn("token", F.col(token_col))
         .withColumn("attempt", F.lit(run))
+        # Few files per token; adaptive execution splits a token holding many rows.
+        .hint("rebalance", "token")
         .write.mode("append")
         .partitionBy("token", "attempt")
         .parquet(path)
