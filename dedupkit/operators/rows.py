@@ -87,7 +87,8 @@ def with_neighbor(
     Without ``split`` this is ``lag``/``lead`` over a window on the key, so
     all rows of one key meet in one task. With ``split``, a bucket that never
     decreases along ``by`` (for example the hour of the first order column),
-    the window runs per (key, bucket), spreading a hot key over many tasks.
+    the window runs per (key, bucket), spreading a hot key over many tasks
+    (a NULL bucket must hold the rows that sort last).
     Rows at a bucket edge then take their neighbor from the nearest non-empty
     bucket, found over a small table with one row per (key, bucket).
     """
@@ -109,15 +110,17 @@ def with_neighbor(
         # The row at the far edge of its bucket carries its value across.
         .withColumn(edge, (F.lead(F.lit(1)) if direction == "previous" else F.lag(F.lit(1))).over(w).isNull())
     )
-    carry_w = Window.partitionBy(k).orderBy(F.col(b).asc() if direction == "previous" else F.col(b).desc())
+    # NULL buckets sort last, as NULL order values do in an ascending ``by``.
+    carry_w = Window.partitionBy(k).orderBy(F.col(b).asc_nulls_last() if direction == "previous" else F.col(b).desc_nulls_first())
     carry = (
         local.where(F.col(edge))
         .select(k, b, F.col(v).alias("__edge_value"))
         .withColumn("__carry", F.lag("__edge_value").over(carry_w))
-        .select(k, b, "__carry")
+        .select(F.struct(k, b).alias("__kb"), "__carry")
     )
-    joined = local.join(carry, [k, b], "left")
-    return joined.withColumn(out, F.coalesce(F.col(out), F.col("__carry")).getField("v")).drop(k, b, v, edge, "__carry")
+    # Joining on a struct of (key, bucket) matches NULL buckets too.
+    joined = local.withColumn("__kb", F.struct(k, b)).join(carry, "__kb", "left")
+    return joined.withColumn(out, F.coalesce(F.col(out), F.col("__carry")).getField("v")).drop(k, b, v, edge, "__carry", "__kb")
 
 
 def drop_repeats(

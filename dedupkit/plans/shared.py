@@ -50,7 +50,7 @@ def events_once_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_type_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, events whose type differs from the user's previous event."""
     df = events(spark, data_dir)
-    order = [F.col("ts").asc(), F.col("event_id").asc()]
+    order = [F.col("ts").asc_nulls_last(), F.col("event_id").asc()]
     day = F.date_trunc("day", F.col("ts"))
     return rows.drop_repeats(df, ["user_id"], order, ["event_type"], split=day).select(*EVENT_COLUMNS)
 
