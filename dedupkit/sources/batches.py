@@ -49,10 +49,14 @@ def committed_attempts(spark: SparkSession, path: str) -> dict[str, str]:
 def append_batches(df: DataFrame, path: str, token_col: str) -> list[str]:
     """Store the rows of every token of ``df`` not yet complete in ``path``.
 
-    Rows keep all their columns, ``token_col`` included. Returns the tokens
+    Rows keep all their columns, ``token_col`` included; no column may be
+    named ``token`` or ``attempt``, the folder levels. Returns the tokens
     written by this call; tokens already complete are skipped, so delivering
     the same batches again changes nothing.
     """
+    reserved = {"token", "attempt"} & set(df.columns)
+    if reserved:
+        raise ValueError(f"columns {sorted(reserved)} name the folder levels of a batch table; rename them first")
     spark = df.sparkSession
     done = list(committed_attempts(spark, path))
     pending = df

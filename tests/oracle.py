@@ -22,10 +22,6 @@ TABLES = [
 ]
 
 
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 def reference_sql(name: str) -> str | None:
     f = resources.files("dedupkit.plans").joinpath(f"{name}.sql")
     return f.read_text() if f.is_file() else None
