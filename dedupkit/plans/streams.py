@@ -31,7 +31,7 @@ from dedupkit.plans import actions as act
 from dedupkit.plans import devices as dev
 from dedupkit.sources.batches import read_committed
 from dedupkit.sources.tables import ACCOUNT_VERSIONS_DDL, DEVICE_STATUS_DDL, EVENTS_DDL, USER_ACTIONS_DDL, table
-from dedupkit.streaming import append_log, run_available, stream_dedup, stream_distinct_bitmaps, stream_distinct_sketches, stream_latest
+from dedupkit.streaming import append_log, prefer_rocksdb_state, run_available, stream_dedup, stream_distinct_bitmaps, stream_distinct_sketches, stream_latest
 
 
 def read_stream(spark: SparkSession, source: str, schema: str, max_files: int | None = None) -> DataFrame:
@@ -43,10 +43,12 @@ def read_stream(spark: SparkSession, source: str, schema: str, max_files: int |
 
 
 def _file_sink(sdf: DataFrame, out: str, checkpoint: str) -> None:
+    prefer_rocksdb_state(sdf.sparkSession)
     run_available(sdf.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
 
 
 def _log_sink(sdf: DataFrame, out: str, checkpoint: str, mode: str = "append", prepare=None) -> None:
+    prefer_rocksdb_state(sdf.sparkSession)
     run_available(sdf.writeStream.outputMode(mode).foreachBatch(append_log(out, prepare)), checkpoint)
 
 

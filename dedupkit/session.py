@@ -16,14 +16,22 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "dedupkit") -> SparkSession:
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "dedupkit", driver_memory: str = "12g") -> SparkSession:
     """Return a session configured the way the jobs expect.
 
     UTC session time zone (event days and hours are UTC), adaptive execution
-    with partition coalescing and skew-join splitting, and no web UI.
+    with partition coalescing and skew-join splitting, stream state in
+    RocksDB (off the JVM heap), and no web UI. ``driver_memory`` only takes
+    effect when this call starts the JVM, as in local mode.
     """
     spark = (
         SparkSession.builder.master(master)
+        .config("spark.driver.memory", driver_memory)
+        .config(STATE_PROVIDER_KEY, ROCKSDB_STATE)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")

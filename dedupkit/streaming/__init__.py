@@ -2,6 +2,7 @@
 
 from dedupkit.streaming.dedup import (
     append_log,
+    prefer_rocksdb_state,
     read_log,
     run_available,
     stream_dedup,
@@ -12,6 +13,7 @@ from dedupkit.streaming.dedup import (
 
 __all__ = [
     "append_log",
+    "prefer_rocksdb_state",
     "read_log",
     "run_available",
     "stream_dedup",

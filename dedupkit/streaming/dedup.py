@@ -20,10 +20,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dedupkit.session import ROCKSDB_STATE, STATE_PROVIDER_KEY
 from dedupkit.sources.batches import append_once, read_committed
 
 
@@ -87,6 +88,20 @@ def read_log(spark, path: str, schema) -> DataFrame:
     return read_committed(spark, path, schema)
 
 
+_HDFS_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark) -> None:
+    """Keep stream state in RocksDB unless the session chose a provider.
+
+    Deduplication state grows with the number of distinct keys; RocksDB keeps
+    it on local disk and off the JVM heap, with incremental checkpoints. A
+    restarted query keeps the provider recorded in its checkpoint.
+    """
+    if spark.conf.get(STATE_PROVIDER_KEY, _HDFS_STATE) == _HDFS_STATE:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_STATE)
+
+
 def run_available(writer, checkpoint: str) -> StreamingQuery:
     """Start a query that processes everything available now, then stops."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -94,7 +109,3 @@ def run_available(writer, checkpoint: str) -> StreamingQuery:
     if query.exception() is not None:
         raise query.exception()
     return query
-
-
-def window_bounds(window: Column) -> list[Column]:
-    return [window.start.alias("window_start"), window.end.alias("window_end")]
