@@ -3,6 +3,7 @@
 from dedupkit.operators.aggregates import (
     approx_distinct_count,
     coalesce_duplicates,
+    dense_codes,
     distinct_bitmap,
     distinct_count,
     distinct_sketch,
@@ -37,6 +38,7 @@ __all__ = [
     "common_rows",
     "connected_components",
     "current_rows",
+    "dense_codes",
     "dedup_by_content",
     "dedup_in_bucket",
     "distinct_bitmap",

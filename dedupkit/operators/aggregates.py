@@ -103,3 +103,17 @@ def distinct_values(df: DataFrame, by: Sequence[str], col: str, values_col: str
     empty list.
     """
     return df.groupBy(*by).agg(F.sort_array(F.collect_set(col)).alias(values_col))
+
+
+def dense_codes(df: DataFrame, col: str, code_col: str = "code") -> DataFrame:
+    """A dictionary giving each distinct non-NULL ``col`` value a dense integer code.
+
+    Bitmaps cost 4 KB per 32768-id bucket, so sparse ids (say 64-bit account
+    numbers) would fill one bucket each; dense codes pack them. Values are
+    range-partitioned and numbered within each partition, so codes are dense
+    per partition without a global sort in one task. The numbering depends
+    on row order after a shuffle: write the dictionary before using it, and
+    use one stored dictionary for all summaries that are merged together.
+    """
+    values = df.select(col).where(F.col(col).isNotNull()).distinct()
+    return values.repartitionByRange(col).select(col, F.monotonically_increasing_id().alias(code_col))

@@ -232,9 +232,15 @@ def site_users_from_daily_sketches(spark: SparkSession, data_dir: str, out: str
 
 
 def exact_users_via_bitmaps(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store exact user-id bitmaps per site and day, then merge stored bitmaps per site."""
-    df = actions(spark, data_dir).select("site_id", utc_date("event_ts").alias("day"), "user_id")
-    stored = write_result(agg.distinct_bitmap(df, ["site_id", "day"], "user_id"), "daily_user_bitmaps", out)
+    """Store exact user bitmaps per site and day, then merge stored bitmaps per site.
+
+    User ids are sparse, so they are first given dense codes through a stored
+    dictionary; the bitmaps hold codes. Merging reads only the stored bitmaps.
+    """
+    pairs = actions(spark, data_dir).select("site_id", utc_date("event_ts").alias("day"), "user_id").distinct()
+    codes = write_result(agg.dense_codes(pairs, "user_id", "user_code"), "user_codes")
+    coded = pairs.join(codes, "user_id", "left")
+    stored = write_result(agg.distinct_bitmap(coded, ["site_id", "day"], "user_code"), "daily_user_bitmaps", out)
     return agg.merge_bitmaps(stored, ["site_id"], count_col="distinct_users")
 
 

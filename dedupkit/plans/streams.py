@@ -31,7 +31,7 @@ from dedupkit.plans import actions as act
 from dedupkit.plans import devices as dev
 from dedupkit.sources.batches import read_committed
 from dedupkit.sources.tables import ACCOUNT_VERSIONS_DDL, DEVICE_STATUS_DDL, EVENTS_DDL, USER_ACTIONS_DDL, table
-from dedupkit.streaming import append_log, prefer_rocksdb_state, run_available, stream_dedup, stream_distinct_bitmaps, stream_distinct_sketches, stream_latest
+from dedupkit.streaming import append_log, prefer_rocksdb_state, run_available, stream_dedup, stream_distinct_sketches, stream_latest
 
 
 def read_stream(spark: SparkSession, source: str, schema: str, max_files: int | None = None) -> DataFrame:
@@ -172,21 +172,28 @@ def latest_device_status_result(spark: SparkSession, store: str) -> DataFrame:
     return rows.keep_top(read_committed(spark, store, DEVICE_STATUS_DDL), ["device_id"], dev.newest())
 
 
-_BITMAP_LOG = "window_start timestamp, window_end timestamp, bucket bigint, bitmap binary"
 _SKETCH_LOG = "window_start timestamp, window_end timestamp, sketch binary"
 
 
-def run_distinct_users_hourly(spark: SparkSession, source: str, store: str, checkpoint: str, max_files: int | None = None) -> None:
-    """Exact distinct users per event-time hour as mergeable bitmaps; every row counts however late."""
-    sdf = read_stream(spark, source, USER_ACTIONS_DDL, max_files)
-    bitmaps = stream_distinct_bitmaps(sdf, "event_ts", "1 hour", "user_id").select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "bucket", "bitmap"
+def run_distinct_users_hourly(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None) -> None:
+    """Exact distinct users per event-time hour; every row counts however late.
+
+    The state holds each (hour, user) pair once (RocksDB, never expired, so
+    late rows still count), and each pair is emitted once to a file sink.
+    Counting pairs per hour gives the exact answer without keeping a set of
+    users per window in one state row.
+    """
+    sdf = read_stream(spark, source, USER_ACTIONS_DDL, max_files).select(
+        utc_hour_start("event_ts").alias("window_start"), "user_id"
     )
-    _log_sink(bitmaps, store, checkpoint, mode="update")
+    _file_sink(stream_dedup(sdf, ["window_start", "user_id"]), out, checkpoint)
 
 
-def distinct_users_hourly_result(spark: SparkSession, store: str) -> DataFrame:
-    return agg.merge_bitmaps(read_committed(spark, store, _BITMAP_LOG), ["window_start", "window_end"], count_col="distinct_users")
+def distinct_users_hourly_result(spark: SparkSession, out: str) -> DataFrame:
+    pairs = file_sink_result(spark, out)
+    return pairs.groupBy("window_start").agg(F.count("user_id").alias("distinct_users")).select(
+        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "distinct_users"
+    )
 
 
 def run_approx_distinct_users_hourly(spark: SparkSession, source: str, store: str, checkpoint: str, max_files: int | None = None) -> None:

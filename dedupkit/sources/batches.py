@@ -70,12 +70,14 @@ def append_batches(df: DataFrame, path: str, token_col: str) -> list[str]:
         # Few files per token; adaptive execution splits a token holding many rows.
         .hint("rebalance", "token")
         .write.mode("append")
+        # Tasks commit straight into their attempt folders; readers trust only
+        # the markers written below, so a half-committed job is never read.
+        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
         .partitionBy("token", "attempt")
         .parquet(path)
     )
     written = fs.glob(spark, f"{path.rstrip('/')}/token=*/attempt={run}")
-    for folder in written:
-        fs.touch(spark, f"{folder}/{MARKER}")
+    fs.touch_all(spark, [f"{folder}/{MARKER}" for folder in written])
     return sorted(_token_of(f"{folder}/") for folder in written)
 
 

@@ -7,8 +7,13 @@ cluster storage, not only on the driver's disk.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
+# Metadata calls issued at once when many markers are written.
+MARKER_THREADS = 16
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -27,6 +32,14 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def touch_all(spark: SparkSession, paths: list[str]) -> None:
+    """Create many marker files, a few at a time in parallel (object stores are latency-bound)."""
+    if not paths:
+        return
+    with ThreadPoolExecutor(max_workers=min(MARKER_THREADS, len(paths))) as pool:
+        list(pool.map(lambda p: touch(spark, p), paths))
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """Paths matching a glob pattern, as fully qualified strings; empty if none."""
     fs, p = _fs(spark, pattern)
