@@ -2,6 +2,7 @@
 
 from dedupkit.sources.batches import append_batches, append_once, committed_attempts, read_committed
 from dedupkit.sources.landing import read_json_lines
+from dedupkit.sources.snapshots import compact
 from dedupkit.sources.tables import SCHEMAS, read_table, schema_of, table
 
 __all__ = [
@@ -9,6 +10,7 @@ __all__ = [
     "append_batches",
     "append_once",
     "committed_attempts",
+    "compact",
     "read_committed",
     "read_json_lines",
     "read_table",

@@ -7,6 +7,7 @@ from dedupkit.streaming.dedup import (
     run_available,
     stream_dedup,
     stream_distinct_bitmaps,
+    stream_distinct_count,
     stream_distinct_sketches,
     stream_latest,
 )
@@ -18,6 +19,7 @@ __all__ = [
     "run_available",
     "stream_dedup",
     "stream_distinct_bitmaps",
+    "stream_distinct_count",
     "stream_distinct_sketches",
     "stream_latest",
 ]

@@ -69,6 +69,33 @@ def stream_distinct_sketches(sdf: DataFrame, ts: str, width: str, col: str, lg_k
     return sdf.groupBy(F.window(ts, width).alias("window")).agg(F.hll_sketch_agg(F.col(col), lg_k).alias("sketch"))
 
 
+def stream_distinct_count(
+    sdf: DataFrame, col: str, ts: str, width: str, delay: str | None = None, exact: bool = False, rsd: float = 0.02
+) -> DataFrame:
+    """Distinct ``col`` per tumbling window of ``ts``.
+
+    Estimated (``exact=False``): one HyperLogLog++ state per window, output
+    ``window_start, window_end, estimate``. Exact: the stream of distinct
+    ``(window_start, window_end, col)`` pairs, each emitted once; counting
+    the pairs of a window (``count(col)``) gives its exact distinct count.
+    With ``delay`` the state of a window expires once the watermark passes
+    it, and later rows are dropped as late; without it every row counts.
+    """
+    w = F.window(ts, width)
+    if exact:
+        pairs = sdf.select(w.start.alias("window_start"), w.end.alias("window_end"), F.col(col))
+        if delay:
+            # Event time of a pair is its window's end: a window's pairs expire
+            # together, and rows of windows behind the watermark are late.
+            return pairs.withWatermark("window_end", delay).dropDuplicatesWithinWatermark(["window_start", col])
+        return pairs.dropDuplicates(["window_start", col])
+    if delay:
+        sdf = sdf.withWatermark(ts, delay)
+    return sdf.groupBy(w.alias("window")).agg(F.approx_count_distinct(col, rsd).alias("estimate")).select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "estimate"
+    )
+
+
 def append_log(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None, prefix: str = "batch") -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function storing each micro-batch once under ``prefix-<id>``.
 

@@ -57,3 +57,20 @@ def test_reserved_column_names_are_rejected(spark):
     except ValueError:
         return
     raise AssertionError("a column named token was accepted")
+
+
+def test_compact_keeps_tombstones_and_refuses_its_input(spark):
+    from dedupkit.sources.snapshots import compact
+
+    src = os.path.join(tempfile.mkdtemp(prefix="compact-"), "src")
+    rows = [("a", 1, False), ("a", 2, True), ("b", None, False), ("b", 1, False)]
+    spark.createDataFrame(rows, "k string, ver int, deleted boolean").write.parquet(src)
+    out = compact(spark, src, src + "-snapshot", ["k"], ["ver"])
+    assert sorted(map(tuple, out.collect())) == [("a", 2, True), ("b", 1, False)]
+    again = compact(spark, src + "-snapshot", src + "-again", ["k"], ["ver"])
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
+    try:
+        compact(spark, src, src, ["k"], ["ver"])
+    except ValueError:
+        return
+    raise AssertionError("compact accepted its own input as output")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dedupkit.operators import aggregates as agg
 from dedupkit.operators import rows
-from dedupkit.streaming import append_log, read_log, run_available, stream_dedup, stream_distinct_bitmaps, stream_latest
+from dedupkit.streaming import append_log, read_log, run_available, stream_dedup, stream_distinct_bitmaps, stream_distinct_count, stream_latest
 
 SCHEMA = "k string, ts timestamp"
 BATCHES = [
@@ -74,3 +74,19 @@ def test_window_bitmaps_count_exactly_and_survive_restart(spark, source):
     merged = agg.merge_bitmaps(read_log(spark, f"{base}/log", "window_start timestamp, bucket bigint, bitmap binary"), ["window_start"])
     got = {r["window_start"].strftime("%H"): r["distinct_count"] for r in merged.collect()}
     assert got == {"09": 1, "10": 2, "11": 2}
+
+
+def test_distinct_count_exact_pairs_and_estimate(spark, source):
+    exact = run_to_parquet(spark, stream_distinct_count(read(spark, source), "k", "ts", "30 minutes", exact=True))
+    counts = {r["window_start"].strftime("%H:%M"): r["n"] for r in exact.groupBy("window_start").agg(F.count("k").alias("n")).collect()}
+    assert counts == {"09:00": 1, "10:00": 2, "11:00": 3}
+    base = tempfile.mkdtemp(prefix="stream-out-")
+    q = stream_distinct_count(read(spark, source), "k", "ts", "30 minutes")
+    run_available(q.writeStream.format("memory").queryName("approx_windows").outputMode("complete"), os.path.join(base, "ck"))
+    approx = {r["window_start"].strftime("%H:%M"): r["estimate"] for r in spark.table("approx_windows").collect()}
+    assert approx == counts
+
+
+def test_distinct_count_with_delay_drops_late_rows(spark, source):
+    out = run_to_parquet(spark, stream_distinct_count(read(spark, source), "k", "ts", "30 minutes", delay="10 minutes", exact=True))
+    assert sorted(r["window_start"].strftime("%H:%M") for r in out.collect()).count("09:00") == 0
