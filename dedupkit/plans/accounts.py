@@ -29,18 +29,27 @@ PROFILE_FIELDS = ["email", "phone", "display_name", "country", "plan", "balance"
 CHANGE_FIELDS = ["email", "phone", "display_name", "country", "plan", "balance", "is_deleted"]
 CONFLICT_FIELDS = [*CHANGE_FIELDS, "merged_into"]
 
+# Versions per bucket when an account's history is split over several tasks.
+VERSION_BUCKET = 1024
+
+# The point in time of the as-of report.
+AS_OF = "2026-03-20T00:00:00Z"
+
+
 def newest() -> list[F.Column]:
+    """Highest version (NULL lowest), then latest updated_ts, then highest change_id."""
     return [F.col("version").desc_nulls_last(), F.col("updated_ts").desc_nulls_last(), F.col("change_id").desc()]
-# Ascending history order: NULL versions come first.
+
+
 def history() -> list[F.Column]:
+    """Ascending history order: NULL versions first, then by time and change id."""
     return [F.col("version").asc_nulls_first(), F.col("updated_ts").asc(), F.col("change_id").asc()]
-# When a snapshot row and a feed row carry one change, the feed row wins.
+
+
 def newest_feed_wins() -> list[F.Column]:
+    """``newest``, with a feed row beating a snapshot row that carries the same change."""
     return [*newest(), F.col("__from_feed").desc()]
 
-# The point in time of the as-of report.
-AS_OF = "2026-03-20T00:00:00Z"
-
 
 def versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "account_versions")
@@ -149,7 +158,10 @@ def account_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes that differ from the account's previous change, with the fields that changed."""
     df = unique_changes(versions(spark, data_dir))
     value = F.struct(*[F.col(c) for c in CHANGE_FIELDS])
-    with_prev = rows.with_neighbor(df, ["account_id"], history(), value, "__prev")
+    # One system account is rewritten very often: spread each account's history
+    # over version buckets (NULL versions first, as in the history order).
+    bucket = F.coalesce(F.floor(F.col("version") / VERSION_BUCKET), F.lit(-(2**62)))
+    with_prev = rows.with_neighbor(df, ["account_id"], history(), value, "__prev", split=bucket)
     changed = F.filter(
         F.array(*[F.when(~F.col("__prev").getField(c).eqNullSafe(F.col(c)), F.lit(c)) for c in CHANGE_FIELDS]),
         lambda x: x.isNotNull(),

@@ -33,16 +33,22 @@ ACTION_COLUMNS = [
 # Columns that describe what happened; batch_id and received_ts only describe a delivery.
 CONTENT_COLUMNS = [c for c in ACTION_COLUMNS if c not in ("batch_id", "received_ts")]
 
+# The cutoff that splits the feed into a stored part and an incoming part.
+INCREMENTAL_CUTOFF = "2026-03-20T00:00:00Z"
+
+
 def earliest_received() -> list[F.Column]:
+    """The canonical copy of an action id: smallest received_ts, then batch_id."""
     return [F.col("received_ts").asc(), F.col("batch_id").asc()]
+
+
 def earliest_event() -> list[F.Column]:
     return [F.col("event_ts").asc(), F.col("action_id").asc(), F.col("received_ts").asc(), F.col("batch_id").asc()]
+
+
 def latest_event() -> list[F.Column]:
     return [F.col("event_ts").desc(), F.col("action_id").desc(), F.col("received_ts").asc(), F.col("batch_id").asc()]
 
-# The cutoff that splits the feed into a stored part and an incoming part.
-INCREMENTAL_CUTOFF = "2026-03-20T00:00:00Z"
-
 
 def actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "user_actions")

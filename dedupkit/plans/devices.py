@@ -20,8 +20,12 @@ DEVICE_COLUMNS = [
     "report_id", "device_id", "seq", "reported_ts", "received_ts", "status",
     "firmware", "battery_pct", "temperature_c", "site_id",
 ]
+
+
 def newest() -> list[F.Column]:
     return [F.col("reported_ts").desc(), F.col("seq").desc(), F.col("report_id").desc()]
+
+
 def oldest() -> list[F.Column]:
     return [F.col("reported_ts").asc(), F.col("seq").asc(), F.col("report_id").asc()]
 

@@ -16,17 +16,23 @@ from dedupkit.plans.common import write_result
 from dedupkit.sources.tables import table
 
 EVENT_COLUMNS = ["event_id", "ts", "user_id", "event_type", "value", "props"]
+ORDER_LINE_KEY = ["l_orderkey", "l_linenumber"]
+
+
 def event_newest() -> list[F.Column]:
+    """Latest ts, then highest event_id; full ties broken by highest value, then greatest props."""
     return [
-    F.col("ts").desc_nulls_last(), F.col("event_id").desc(),
-    F.col("value").desc_nulls_last(), F.col("props").desc_nulls_last(),
-]
+        F.col("ts").desc_nulls_last(), F.col("event_id").desc(),
+        F.col("value").desc_nulls_last(), F.col("props").desc_nulls_last(),
+    ]
+
+
 def event_oldest() -> list[F.Column]:
+    """Earliest ts, then lowest event_id; full ties broken by lowest value, then smallest props."""
     return [
-    F.col("ts").asc_nulls_last(), F.col("event_id").asc(),
-    F.col("value").asc_nulls_last(), F.col("props").asc_nulls_last(),
-]
-ORDER_LINE_KEY = ["l_orderkey", "l_linenumber"]
+        F.col("ts").asc_nulls_last(), F.col("event_id").asc(),
+        F.col("value").asc_nulls_last(), F.col("props").asc_nulls_last(),
+    ]
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
