@@ -422,3 +422,28 @@ def ingest_committed_batches(spark: SparkSession, data_dir: str, table_path: str
 def read_action_batches(spark: SparkSession, table_path: str) -> DataFrame:
     """The rows of the complete batch tokens of a batch table, with the declared schema."""
     return read_committed(spark, table_path, USER_ACTIONS_DDL)
+
+
+# ---------------------------------------------------------------- redelivery audit
+
+
+def flag_redelivered_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed row, flagged when it is not the canonical copy of its action id.
+
+    ``is_redelivery`` is false for exactly one row per action id, its
+    earliest-received copy; ``canonical_batch_id`` is that copy's batch. The
+    rows with false equal ``clean_actions``.
+    """
+    return rows.flag_duplicates(
+        actions(spark, data_dir), ["action_id"], earliest_received(), "batch_id", "is_redelivery", "canonical_batch_id"
+    )
+
+
+def resent_rows_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery batch: rows, rows that repeat an action delivered earlier, and their share."""
+    flagged = flag_redelivered_actions(spark, data_dir)
+    per_batch = flagged.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.sum(F.col("is_redelivery").cast("long")).alias("resent_rows"),
+    )
+    return per_batch.withColumn("resent_share", F.col("resent_rows") / F.col("row_count"))
