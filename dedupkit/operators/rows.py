@@ -100,28 +100,32 @@ def with_neighbor(
         w = Window.partitionBy(*key_cols).orderBy(*by)
         return df.withColumn(out, shift(value).over(w))
 
+    # The bucket is wrapped in a struct: never NULL itself, equal for NULL
+    # buckets, and one column, so the window's hash partitioning on
+    # (key, bucket) is reused by the join below without a second shuffle.
     b, v, edge, k = "__bucket", "__value", "__edge", "__key"
     w = Window.partitionBy(F.col(k), F.col(b)).orderBy(*by)
     local = (
         df.withColumn(k, F.struct(*key_cols))
-        .withColumn(b, split)
+        .withColumn(b, F.struct(split.alias("s")))
         .withColumn(v, F.struct(value.alias("v")))
         .withColumn(out, shift(F.col(v)).over(w))
         # The row at the far edge of its bucket carries its value across.
         .withColumn(edge, (F.lead(F.lit(1)) if direction == "previous" else F.lag(F.lit(1))).over(w).isNull())
     )
     # NULL buckets sort last, as NULL order values do in an ascending ``by``.
-    carry_w = Window.partitionBy(k).orderBy(F.col(b).asc_nulls_last() if direction == "previous" else F.col(b).desc_nulls_first())
+    bucket_value = F.col(b).getField("s")
+    carry_w = Window.partitionBy(k).orderBy(
+        bucket_value.asc_nulls_last() if direction == "previous" else bucket_value.desc_nulls_first()
+    )
     carry = (
         local.where(F.col(edge))
         .select(k, b, F.col(v).alias("__edge_value"))
         .withColumn("__carry", F.lag("__edge_value").over(carry_w))
-        .select(F.struct(k, b).alias("__kb"), "__carry")
+        .select(k, b, "__carry")
     )
-    # Joining on a struct of (key, bucket) matches NULL buckets too.
-    joined = local.withColumn("__kb", F.struct(k, b)).join(carry, "__kb", "left")
-    return joined.withColumn(out, F.coalesce(F.col(out), F.col("__carry")).getField("v")).drop(k, b, v, edge, "__carry", "__kb")
-
+    joined = local.join(carry, [k, b], "left")
+    return joined.withColumn(out, F.coalesce(F.col(out), F.col("__carry")).getField("v")).drop(k, b, v, edge, "__carry")
 
 def drop_repeats(
     df: DataFrame,
@@ -167,8 +171,12 @@ def flag_duplicates(df: DataFrame, keys: Sequence[str], by: Sequence[Column], id
     """Keep every row and add ``flag_col`` and the ``survivor_col`` of its key.
 
     The survivor of each key is chosen with a limited window (skew-safe), then
-    joined back on the key. Exactly one row per key is unflagged, even when
-    the survivor has identical copies: copies are told apart by a row tag.
+    joined back on the key; a hot key's rows are split by adaptive skew-join
+    handling instead of meeting in one window task. Exactly one row per key is
+    unflagged, even when the survivor has identical copies: copies are told
+    apart by a row tag taken from each row's position in its input partition,
+    so the input must be reproducible row for row (a table scan, or a
+    checkpointed or written DataFrame).
     """
     tag = "__tag"
     tagged = df.withColumn(tag, F.monotonically_increasing_id())

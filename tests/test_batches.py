@@ -74,3 +74,20 @@ def test_compact_keeps_tombstones_and_refuses_its_input(spark):
     except ValueError:
         return
     raise AssertionError("compact accepted its own input as output")
+
+
+def test_read_table_round_trips_every_format(spark):
+    from datetime import datetime
+
+    from dedupkit.sources.tables import read_table
+
+    schema = "k string, ver int, deleted boolean, ts timestamp"
+    rows = [("a", 1, False, datetime(2024, 1, 1, 10, 0)), (None, None, None, None), ("b", 2, True, datetime(2024, 1, 2))]
+    df = spark.createDataFrame(rows, schema)
+    base = tempfile.mkdtemp(prefix="formats-")
+    for fmt in ("parquet", "orc", "csv", "json"):
+        path = os.path.join(base, fmt)
+        options = {"header": "true"} if fmt == "csv" else {}
+        df.write.format(fmt).options(**options).save(path)
+        back = read_table(spark, path, fmt, schema, **options)
+        assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr), fmt
