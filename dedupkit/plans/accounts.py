@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dedupkit.functions.text import normalized_email, phone_key, strip_edges
-from dedupkit.operators import aggregates as agg
 from dedupkit.operators import graph, joins, rows
 from dedupkit.plans.common import write_result
 from dedupkit.sources.tables import table

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dedupkit.functions.time import seconds_between, utc_bucket_start, utc_hour_start
+from dedupkit.functions.time import utc_bucket_start, utc_hour_start
 from dedupkit.operators import rows
 from dedupkit.sources.tables import table
 
@@ -67,7 +67,10 @@ def device_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
         df, ["device_id"], oldest(), F.col("reported_ts"), "next_ts", split=utc_hour_start("reported_ts"), direction="next"
     )
     intervals = with_next.where(F.col("next_ts").isNotNull())
+    # Whole microseconds are summed exactly, then converted once, so the total
+    # does not depend on the order in which partial sums are combined.
+    micros = F.unix_micros("next_ts") - F.unix_micros("reported_ts")
     return intervals.groupBy("device_id", "status").agg(
-        F.sum(seconds_between("reported_ts", "next_ts")).alias("seconds"),
+        (F.sum(micros) / F.lit(1_000_000.0)).alias("seconds"),
         F.count(F.lit(1)).alias("intervals"),
     )
