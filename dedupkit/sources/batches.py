@@ -113,3 +113,52 @@ def read_committed(spark: SparkSession, path: str, schema: StructType | str) ->
     if not folders:
         return spark.createDataFrame([], schema if isinstance(schema, StructType) else StructType.fromDDL(schema))
     return spark.read.schema(schema).parquet(*folders)
+
+
+def compact_log(
+    spark: SparkSession,
+    log_path: str,
+    schema: StructType | str,
+    resolve,
+    out_path: str,
+    base_path: str | None = None,
+) -> DataFrame:
+    """Fold the complete tokens of a batch table into one resolved snapshot.
+
+    ``resolve`` turns rows into the current answer (for example the newest
+    row per key). The snapshot is written to ``out_path`` with the list of
+    tokens it covers in ``out_path/_covered``; with ``base_path`` (an earlier
+    snapshot) only tokens that snapshot does not cover are read again.
+    Nothing in the log is changed or removed.
+    """
+    base_covered = covered_tokens(spark, base_path) if base_path else []
+    attempts = committed_attempts(spark, log_path)
+    fresh = [folder for token, folder in sorted(attempts.items()) if token not in set(base_covered)]
+    parts = [spark.read.schema(schema).parquet(*fresh)] if fresh else []
+    if base_path:
+        parts.append(spark.read.schema(schema).parquet(f"{base_path.rstrip('/')}/data"))
+    declared = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    rows = spark.createDataFrame([], declared)
+    for part in parts:
+        rows = rows.unionByName(part)
+    resolve(rows).write.mode("errorifexists").parquet(f"{out_path.rstrip('/')}/data")
+    tokens = sorted(set(base_covered) | set(attempts))
+    spark.createDataFrame([(t,) for t in tokens], "token string").coalesce(1).write.mode("errorifexists").parquet(
+        f"{out_path.rstrip('/')}/_covered"
+    )
+    return read_compacted(spark, out_path, log_path, schema, resolve)
+
+
+def covered_tokens(spark: SparkSession, snapshot_path: str) -> list[str]:
+    """The log tokens folded into a snapshot written by ``compact_log``."""
+    return [r["token"] for r in spark.read.parquet(f"{snapshot_path.rstrip('/')}/_covered").collect()]
+
+
+def read_compacted(spark: SparkSession, snapshot_path: str, log_path: str, schema: StructType | str, resolve) -> DataFrame:
+    """The current answer: a snapshot plus every complete log token it does not cover, resolved."""
+    covered = set(covered_tokens(spark, snapshot_path))
+    tail = [folder for token, folder in sorted(committed_attempts(spark, log_path).items()) if token not in covered]
+    rows = spark.read.schema(schema).parquet(f"{snapshot_path.rstrip('/')}/data")
+    if tail:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(*tail))
+    return resolve(rows)

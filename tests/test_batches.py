@@ -91,3 +91,24 @@ def test_read_table_round_trips_every_format(spark):
         df.write.format(fmt).options(**options).save(path)
         back = read_table(spark, path, fmt, schema, **options)
         assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr), fmt
+
+
+def test_compacted_log_equals_resolving_the_whole_log(spark):
+    from dedupkit.functions.ordering import newest_first
+    from dedupkit.operators.rows import keep_top
+    from dedupkit.sources.batches import compact_log, read_compacted
+
+    def resolve(df):
+        return keep_top(df, ["k"], newest_first(["v"]))
+
+    schema = "k string, v int"
+    log = os.path.join(tempfile.mkdtemp(prefix="log-"), "log")
+    append_once(spark.createDataFrame([("a", 1), ("b", 1)], schema), log, "batch-1")
+    append_once(spark.createDataFrame([("a", 3)], schema), log, "batch-2")
+    first = os.path.join(tempfile.mkdtemp(prefix="snap-"), "s1")
+    compact_log(spark, log, schema, resolve, first)
+    append_once(spark.createDataFrame([("b", 5), ("a", 2)], schema), log, "batch-3")
+    whole = sorted(map(tuple, resolve(read_committed(spark, log, schema)).collect()))
+    assert sorted(map(tuple, read_compacted(spark, first, log, schema, resolve).collect())) == whole == [("a", 3), ("b", 5)]
+    second = os.path.join(tempfile.mkdtemp(prefix="snap-"), "s2")
+    assert sorted(map(tuple, compact_log(spark, log, schema, resolve, second, base_path=first).collect())) == whole
