@@ -8,11 +8,12 @@ import time
 
 import pytest
 
+from dedupkit.session import build_session
+
+# Collected timestamps are rendered in the process time zone; pin it to UTC.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from dedupkit.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
