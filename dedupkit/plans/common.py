@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dedupkit.session import new_run_dir
 
 # Largest dimension broadcast to every task; beyond it a shuffle join is used.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def write_result(df: DataFrame, name: str, path: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
@@ -29,7 +29,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """``broadcast(df)`` if it has at most ``max_rows`` rows, otherwise ``df`` unchanged."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
-
-def utc_day(c: str) -> F.Column:
-    """UTC calendar date of a timestamp column (the session time zone is UTC)."""
-    return F.to_date(F.col(c))

@@ -48,10 +48,3 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
         return []
     return [str(s.getPath().toString()) for s in statuses]
 
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Immediate subdirectories of ``path``; empty if it does not exist."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory()]
