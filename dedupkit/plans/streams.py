@@ -1,6 +1,6 @@
 """Streaming jobs over landed feeds.
 
-Every job reads a folder of landed Parquet (or JSON) files as a file stream
+Every job reads a folder of landed Parquet files as a file stream
 with the feed's declared schema and keeps its progress and state in a
 checkpoint folder, so it can be stopped at any point and started again
 without losing or repeating work. ``run_*`` processes everything available

@@ -75,22 +75,29 @@ def stream_distinct_count(
     """Distinct ``col`` per tumbling window of ``ts``.
 
     Estimated (``exact=False``): one HyperLogLog++ state per window, output
-    ``window_start, window_end, estimate``. Exact: the stream of distinct
-    ``(window_start, window_end, col)`` pairs, each emitted once; counting
-    the pairs of a window (``count(col)``) gives its exact distinct count.
-    With ``delay`` the state of a window expires once the watermark passes
-    it, and later rows are dropped as late; without it every row counts.
+    ``window_start, window_end, estimate``; with ``delay`` the windows are
+    watermarked and, in append mode, emitted once closed.
+
+    Exact with ``delay``: each (window, value) pair is kept once until the
+    watermark passes its window, then counted; in append mode every window is
+    emitted once, when the watermark passes its end, as ``window_start,
+    window_end, distinct_count``. Rows older than the watermark are late and
+    dropped. Exact without ``delay``: no row is late and no state expires, so
+    windows never close; the output is the stream of distinct
+    ``(window_start, window_end, col)`` pairs, each emitted once, and counting
+    a window's pairs (``count(col)``) gives its distinct count.
     """
+    if delay:
+        sdf = sdf.withWatermark(ts, delay)
     w = F.window(ts, width)
     if exact:
-        pairs = sdf.select(w.start.alias("window_start"), w.end.alias("window_end"), F.col(col))
         if delay:
-            # Event time of a pair is its window's end: a window's pairs expire
-            # together, and rows of windows behind the watermark are late.
-            return pairs.withWatermark("window_end", delay).dropDuplicatesWithinWatermark(["window_start", col])
+            pairs = sdf.select(w.alias("window"), F.col(col)).dropDuplicates(["window", col])
+            return pairs.groupBy("window").agg(F.count(col).alias("distinct_count")).select(
+                F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "distinct_count"
+            )
+        pairs = sdf.select(w.start.alias("window_start"), w.end.alias("window_end"), F.col(col))
         return pairs.dropDuplicates(["window_start", col])
-    if delay:
-        sdf = sdf.withWatermark(ts, delay)
     return sdf.groupBy(w.alias("window")).agg(F.approx_count_distinct(col, rsd).alias("estimate")).select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "estimate"
     )

@@ -87,6 +87,7 @@ def test_distinct_count_exact_pairs_and_estimate(spark, source):
     assert approx == counts
 
 
-def test_distinct_count_with_delay_drops_late_rows(spark, source):
+def test_distinct_count_with_delay_emits_closed_windows_once(spark, source):
     out = run_to_parquet(spark, stream_distinct_count(read(spark, source), "k", "ts", "30 minutes", delay="10 minutes", exact=True))
-    assert sorted(r["window_start"].strftime("%H:%M") for r in out.collect()).count("09:00") == 0
+    got = [(r["window_start"].strftime("%H:%M"), r["distinct_count"]) for r in out.collect()]
+    assert got == [("10:00", 2)]
