@@ -47,3 +47,52 @@ def test_drop_repeats_matches_brute_force(spark, data):
             want.append(i)
         last[g] = x
     assert got == sorted(want)
+
+
+KEYED = st.lists(
+    st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 50), st.sampled_from(["x", "y", None])),
+    min_size=1,
+    max_size=30,
+    unique_by=lambda r: (r[0], r[1]),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(KEYED, st.sampled_from(["previous", "next"]))
+def test_with_neighbor_matches_brute_force(spark, data, direction):
+    df = spark.createDataFrame(data, "k string, t int, x string")
+    got = rows.with_neighbor(df, ["k"], [F.col("t")], F.col("x"), "n", split=F.floor(F.col("t") / 7), direction=direction)
+    got = sorted(((r["k"], r["t"], r["n"]) for r in got.collect()), key=repr)
+    want = []
+    for key in {k for k, _, _ in data}:
+        seq = sorted((t, x) for k, t, x in data if k == key)
+        for i, (t, _) in enumerate(seq):
+            j = i - 1 if direction == "previous" else i + 1
+            want.append((key, t, seq[j][1] if 0 <= j < len(seq) else None))
+    assert got == sorted(want, key=repr)
+
+
+@settings(max_examples=5, deadline=None)
+@given(KEYED, st.integers(0, 50))
+def test_new_rows_matches_brute_force(spark, data, cut):
+    df = spark.createDataFrame(data, "k string, t int, x string")
+    stored, incoming = df.where(F.col("t") < cut), df.where(F.col("t") >= cut)
+    got = sorted(((r["k"], r["t"]) for r in joins.new_rows(incoming, stored, ["k"], [F.col("t")]).collect()), key=repr)
+    stored_keys = {k for k, t, _ in data if t < cut}
+    firsts = {}
+    for k, t, _ in data:
+        if t >= cut and k not in stored_keys:
+            firsts[k] = min(firsts.get(k, t), t)
+    assert got == sorted(firsts.items(), key=repr)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 3)), min_size=1, max_size=25))
+def test_flag_duplicates_leaves_one_survivor_per_key(spark, data):
+    df = spark.createDataFrame(data, "k string, v int")
+    out = rows.flag_duplicates(df, ["k"], [F.col("v").desc()], "v").collect()
+    assert len(out) == len(data)
+    for key in {k for k, _ in data}:
+        mine = [r for r in out if r["k"] == key]
+        assert sum(not r["is_duplicate"] for r in mine) == 1
+        assert {r["survivor_id"] for r in mine} == {max(v for k, v in data if k == key)}
