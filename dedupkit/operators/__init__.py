@@ -9,6 +9,7 @@ from dedupkit.operators.aggregates import (
     distinct_sketch,
     distinct_values,
     duplicate_groups,
+    extend_dense_codes,
     merge_bitmaps,
     merge_duplicates,
     merge_sketches,
@@ -49,6 +50,7 @@ __all__ = [
     "drop_repeats",
     "drop_replayed_batches",
     "duplicate_groups",
+    "extend_dense_codes",
     "flag_duplicates",
     "follow_pointers",
     "keep_first",

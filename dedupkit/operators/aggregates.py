@@ -117,3 +117,18 @@ def dense_codes(df: DataFrame, col: str, code_col: str = "code") -> DataFrame:
     """
     values = df.select(col).where(F.col(col).isNotNull()).distinct()
     return values.repartitionByRange(col).select(col, F.monotonically_increasing_id().alias(code_col))
+
+
+def extend_dense_codes(codes: DataFrame, df: DataFrame, col: str, code_col: str = "code") -> DataFrame:
+    """The new entries for a stored ``dense_codes`` dictionary: values of ``df`` it lacks.
+
+    Existing codes never change, so bitmaps built with the stored dictionary
+    stay valid and mergeable. New values are numbered as in ``dense_codes``
+    and shifted above the largest stored code; only that one number is
+    read back to the driver. Append the result to the stored dictionary.
+    """
+    top = codes.agg(F.max(code_col)).first()[0]
+    offset = 0 if top is None else top + 1
+    values = df.select(col).where(F.col(col).isNotNull()).distinct().join(codes.select(col), col, "left_anti")
+    numbered = values.repartitionByRange(col).select(col, F.monotonically_increasing_id().alias(code_col))
+    return numbered.select(col, (F.col(code_col) + F.lit(offset)).alias(code_col))

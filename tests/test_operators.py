@@ -209,3 +209,17 @@ def test_decimal_sums_are_exact(spark):
     df = spark.createDataFrame([(1, Decimal("0.10"))] * 10, "k int, m decimal(12,2)")
     out = agg.merge_duplicates(df, ["k"], {"m": F.sum("m")}).first()["m"]
     assert out == Decimal("1.00")
+
+
+def test_extended_codes_keep_old_bitmaps_mergeable(spark):
+    day1 = spark.createDataFrame([(1, u) for u in (10**10, 5 * 10**10, 7)], "day int, user long")
+    day2 = spark.createDataFrame([(2, u) for u in (7, 3 * 10**12, 10**10 + 1)], "day int, user long")
+    codes = agg.dense_codes(day1, "user").cache()
+    added = agg.extend_dense_codes(codes, day2, "user").cache()
+    both = codes.unionByName(added)
+    assert both.select("code").distinct().count() == both.count() == 5
+    assert {r["code"] for r in codes.collect()}.isdisjoint({r["code"] for r in added.collect()})
+    b1 = agg.distinct_bitmap(day1.join(codes, "user"), ["day"], "code")
+    b2 = agg.distinct_bitmap(day2.join(both, "user"), ["day"], "code")
+    merged = agg.merge_bitmaps(b1.unionByName(b2).withColumn("all", F.lit(1)), ["all"]).first()["distinct_count"]
+    assert merged == 5
