@@ -112,3 +112,25 @@ def test_compacted_log_equals_resolving_the_whole_log(spark):
     assert sorted(map(tuple, read_compacted(spark, first, log, schema, resolve).collect())) == whole == [("a", 3), ("b", 5)]
     second = os.path.join(tempfile.mkdtemp(prefix="snap-"), "s2")
     assert sorted(map(tuple, compact_log(spark, log, schema, resolve, second, base_path=first).collect())) == whole
+
+
+def test_json_landing_quarantines_malformed_lines(spark):
+    from dedupkit.sources.landing import read_json_lines
+
+    folder = tempfile.mkdtemp(prefix="landing-")
+    # Lines made up for the test: two good records, three malformed ones.
+    lines = [
+        '{"id": 1, "ts": "2026-03-01T10:00:00.123456+00:00", "amount": "12.50", "tags": ["a"], "extra": 1}',
+        '{"id": 2, "ts": "2026-03-01T11:00:00Z"}',
+        '{"id": 3, "ts": "2026-03-0',
+        "not json at all",
+        '{"id": 4, "ts": "yesterday"}',
+    ]
+    with open(os.path.join(folder, "part-0.json"), "w") as f:
+        f.write("\n".join(lines) + "\n")
+    quarantine = os.path.join(tempfile.mkdtemp(prefix="quarantine-"), "bad")
+    good = read_json_lines(spark, folder, "id bigint, ts timestamp, amount decimal(12,2), tags array<string>", quarantine)
+    got = sorted((r["id"], str(r["amount"]), r["tags"]) for r in good.collect())
+    assert got == [(1, "12.50", ["a"]), (2, "None", None)]
+    bad = sorted(r["line"] for r in spark.read.parquet(quarantine).collect())
+    assert bad == sorted(lines[2:])
