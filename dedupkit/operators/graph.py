@@ -72,22 +72,29 @@ def connected_components(links: DataFrame, node: str = "node", attr: str = "attr
     sharing a value, so a value held by a million nodes costs a million
     edges, not a trillion.
 
-    Min-label propagation: every node starts with its own id as label; each
-    round a value takes the smallest label of its nodes and a node the
-    smallest label of its values, until no label changes. Returns ``node``
-    and ``component``, the smallest node id of its component, for every node
-    that has at least one link.
+    Min-label propagation with shortcuts: every node starts with its own id
+    as label; each round a value takes the smallest label of its nodes, a
+    node the smallest label of its values, and then the label of its label
+    (labels are always node ids of the same component, so this is safe).
+    The shortcut lets labels jump along long chains, so a chain of L links
+    settles in about log2(L) rounds instead of L. Rounds repeat until no
+    label changes. Returns ``node`` and ``component``, the smallest node id
+    of its component, for every node that has at least one link.
     """
     edges = checkpointed(links.select(F.col(node).alias("n"), F.col(attr).alias("a")).where(F.col("a").isNotNull()).distinct())
     labels = checkpointed(edges.select("n").distinct().withColumn("label", F.col("n")))
     while True:
         by_value = edges.join(labels, "n").groupBy("a").agg(F.min("label").alias("value_label"))
         proposed = edges.join(by_value, "a").groupBy("n").agg(F.min("value_label").alias("proposed"))
+        stepped = labels.join(proposed, "n", "left").select(
+            "n", F.col("label").alias("old"), F.least("label", F.coalesce("proposed", "label")).alias("label")
+        )
+        hop = stepped.select(F.col("n").alias("label"), F.col("label").alias("hop"))
         updated = checkpointed(
-            labels.join(proposed, "n", "left").select(
+            stepped.join(hop, "label", "left").select(
                 "n",
-                F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                (F.coalesce("proposed", "label") < F.col("label")).alias("changed"),
+                F.least("label", F.coalesce("hop", "label")).alias("label"),
+                (F.least("label", F.coalesce("hop", "label")) < F.col("old")).alias("changed"),
             )
         )
         changed = updated.where("changed").limit(1).count()

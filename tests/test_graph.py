@@ -82,3 +82,11 @@ def test_random_components(spark):
     df = spark.createDataFrame(links, "node long, attr string")
     got = {r["node"]: r["component"] for r in graph.connected_components(df).collect()}
     assert got == brute_components(links)
+
+
+def test_long_chain_of_links_settles(spark):
+    # A chain 0-1-2-...-299 where neighbours share one value.
+    links = [(i, f"v{i}") for i in range(300)] + [(i + 1, f"v{i}") for i in range(299)]
+    df = spark.createDataFrame(links, "node long, attr string")
+    got = {r["node"]: r["component"] for r in graph.connected_components(df).collect()}
+    assert set(got.values()) == {0} and len(got) == 300
