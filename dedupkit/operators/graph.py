@@ -89,7 +89,8 @@ def connected_components(links: DataFrame, node: str = "node", attr: str = "attr
         stepped = labels.join(proposed, "n", "left").select(
             "n", F.col("label").alias("old"), F.least("label", F.coalesce("proposed", "label")).alias("label")
         )
-        hop = stepped.select(F.col("n").alias("label"), F.col("label").alias("hop"))
+        # The shortcut reads the previous round's stored labels, not this round's plan.
+        hop = labels.select(F.col("n").alias("label"), F.col("label").alias("hop"))
         updated = checkpointed(
             stepped.join(hop, "label", "left").select(
                 "n",
