@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dedupkit.functions.ordering import newest_first
+from dedupkit.operators import aggregates as agg
 from dedupkit.operators import joins, rows
 
 ROW = st.tuples(st.sampled_from(["a", "b", "c", None]), st.one_of(st.none(), st.integers(0, 4)), st.integers(0, 10**6))
@@ -96,3 +97,35 @@ def test_flag_duplicates_leaves_one_survivor_per_key(spark, data):
         mine = [r for r in out if r["k"] == key]
         assert sum(not r["is_duplicate"] for r in mine) == 1
         assert {r["survivor_id"] for r in mine} == {max(v for k, v in data if k == key)}
+
+
+def test_dense_codes_pack_sparse_ids_into_few_buckets(spark):
+    ids = spark.range(0, 50000).select((F.col("id") * 1_000_003 + 10**12).alias("user"))
+    codes = agg.dense_codes(ids, "user").cache()
+    assert codes.count() == codes.select("code").distinct().count() == 50000
+    raw_buckets = ids.select(F.bitmap_bucket_number("user")).distinct().count()
+    packed_buckets = codes.select(F.bitmap_bucket_number("code")).distinct().count()
+    # Sparse ids fill one 32768-bit bucket each; dense codes fill a few per range partition.
+    assert raw_buckets > 40000 and packed_buckets * 100 < raw_buckets
+
+
+BATCH = st.lists(st.tuples(st.integers(1, 3), st.sampled_from(["a", "b", None])), min_size=0, max_size=4)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(BATCH, min_size=1, max_size=6))
+def test_drop_replayed_batches_matches_brute_force(spark, batch_rows):
+    from collections import Counter
+
+    from dedupkit.operators import batches
+
+    data = [(b, i, v) for b, rows_ in enumerate(batch_rows) for i, v in rows_]
+    if not data:
+        return
+    df = spark.createDataFrame(data, "batch int, id int, val string")
+    got = sorted({r["batch"] for r in batches.drop_replayed_batches(df, "batch", ["id", "val"]).collect()})
+    bags = {}
+    for b in sorted({b for b, _, _ in data}):
+        bag_b = frozenset(Counter((i, v) for bb, i, v in data if bb == b).items())
+        bags.setdefault(bag_b, b)
+    assert got == sorted(bags.values())
