@@ -8,9 +8,11 @@ from dedupkit.functions.text import (
     normalized_email,
     normalized_token,
     phone_key,
+    strip_edges,
     text_form,
     url_page,
 )
+from dedupkit.functions.time import seconds_between, utc_bucket_start, utc_date, utc_hour_start, week_start
 
 __all__ = [
     "ACTION_TYPES",
@@ -22,6 +24,12 @@ __all__ = [
     "oldest_first",
     "phone_key",
     "row_fingerprint",
+    "seconds_between",
+    "strip_edges",
     "text_form",
     "url_page",
+    "utc_bucket_start",
+    "utc_date",
+    "utc_hour_start",
+    "week_start",
 ]
