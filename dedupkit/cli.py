@@ -1,9 +1,15 @@
-"""Run a batch job by name: ``python -m dedupkit <job> <data_dir> [--out PATH]``.
+"""Run a job by name.
+
+``python -m dedupkit <job> <data_dir> [--out PATH]`` runs a batch job: with
+``--out`` the result is written as Parquet to a new folder, otherwise its row
+count and first rows are printed.
+
+``python -m dedupkit run_<stream> <landing_dir> --out PATH --checkpoint PATH``
+runs a streaming job over everything landed so far and stops; running it
+again with the same checkpoint resumes where it stopped.
 
 Under ``spark-submit`` the session comes from the submit configuration;
-``--local N`` starts a local session with N cores instead. With ``--out``
-the result is written as Parquet to a new folder, otherwise its row count
-and first rows are printed.
+``--local N`` starts a local session with N cores instead.
 """
 
 from __future__ import annotations
@@ -14,7 +20,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from dedupkit.plans import accounts, actions, counters, devices, shared
+from dedupkit.plans import accounts, actions, counters, devices, shared, streams
 from dedupkit.session import build_session
 
 MODULES = (shared, actions, accounts, devices, counters)
@@ -31,16 +37,34 @@ def jobs() -> dict:
     return found
 
 
+def stream_jobs() -> dict:
+    """Every streaming ``run_*`` job, by name."""
+    return {
+        name: fn
+        for name, fn in inspect.getmembers(streams, inspect.isfunction)
+        if fn.__module__ == streams.__name__ and name.startswith("run_")
+    }
+
+
 def main(argv: list[str] | None = None) -> int:
-    known = jobs()
+    batch, running = jobs(), stream_jobs()
+    known = {**batch, **running}
     parser = argparse.ArgumentParser(prog="python -m dedupkit", description="Run a dedupkit batch job.")
     parser.add_argument("job", choices=sorted(known), metavar="job", help="job name, e.g. clean_actions")
-    parser.add_argument("data_dir", help="folder holding <table>.parquet for each feed")
-    parser.add_argument("--out", help="write the result as Parquet to this new folder")
+    parser.add_argument("data_dir", help="folder holding <table>.parquet for each feed, or the landing folder of a stream")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder (the output folder of a stream)")
+    parser.add_argument("--checkpoint", help="checkpoint folder of a stream")
+    parser.add_argument("--max-files", type=int, help="files per micro-batch of a stream")
     parser.add_argument("--local", type=int, metavar="N", help="run on a local session with N cores")
     args = parser.parse_args(argv)
     spark = build_session(f"local[{args.local}]", shuffle_partitions=args.local) if args.local else SparkSession.builder.getOrCreate()
-    result = known[args.job](spark, args.data_dir)
+    if args.job in running:
+        if not (args.out and args.checkpoint):
+            parser.error("streaming jobs need --out and --checkpoint")
+        running[args.job](spark, args.data_dir, args.out, args.checkpoint, max_files=args.max_files)
+        print(f"{args.job}: processed everything landed in {args.data_dir}")
+        return 0
+    result = batch[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
         print(f"{args.job}: written to {args.out}")
