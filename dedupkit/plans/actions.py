@@ -14,6 +14,8 @@ Every job takes ``(spark, data_dir)`` where ``data_dir`` holds
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from dedupkit.operators import aggregates as agg
 from dedupkit.operators import batches, joins, rows, sets
 from dedupkit.plans.common import bounded_broadcast, write_result
 from dedupkit.session import new_run_dir
-from dedupkit.sources.batches import append_batches, read_committed
+from dedupkit.sources.batches import append_batches, append_once, committed_attempts, read_committed
 from dedupkit.sources.tables import USER_ACTIONS_DDL, table
 
 ACTION_COLUMNS = [
@@ -447,3 +449,41 @@ def resent_rows_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.col("is_redelivery").cast("long")).alias("resent_rows"),
     )
     return per_batch.withColumn("resent_share", F.col("resent_rows") / F.col("row_count"))
+
+
+# ---------------------------------------------------------------- incremental exact distinct users
+
+
+_CODES_DDL = "user_id bigint, user_code bigint"
+_BITMAPS_DDL = "site_id bigint, day date, bucket bigint, bitmap binary, day_token string"
+
+
+def update_user_bitmaps(spark: SparkSession, feed: DataFrame, store: str) -> DataFrame:
+    """Add to a bitmap store every UTC day of ``feed`` it does not hold yet.
+
+    The store keeps a user-code dictionary (``store/codes``, append-only:
+    old codes never change) and one bitmap table token per day
+    (``store/bitmaps``, written once per day with a completion marker). New
+    users of the new days get codes above the stored ones, then those days'
+    per-site bitmaps are written in one job. Days already stored are skipped,
+    so rerunning or overlapping runs change nothing. Returns the stored
+    bitmaps, which merge into exact distinct users over any span of days.
+    """
+    pairs = feed.select("site_id", utc_date("event_ts").alias("day"), "user_id").distinct()
+    bitmaps_path, codes_path = f"{store.rstrip('/')}/bitmaps", f"{store.rstrip('/')}/codes"
+    done_days = list(committed_attempts(spark, bitmaps_path))
+    fresh = pairs.where(~F.date_format("day", "yyyy-MM-dd").isin(done_days)) if done_days else pairs
+    codes = read_committed(spark, codes_path, _CODES_DDL)
+    added = agg.extend_dense_codes(codes, fresh, "user_id", "user_code")
+    append_once(added, codes_path, f"codes-{uuid.uuid4().hex}")
+    coded = fresh.join(read_committed(spark, codes_path, _CODES_DDL), "user_id", "left")
+    bitmaps = agg.distinct_bitmap(coded, ["site_id", "day"], "user_code").withColumn(
+        "day_token", F.date_format("day", "yyyy-MM-dd")
+    )
+    append_batches(bitmaps, bitmaps_path, "day_token")
+    return read_committed(spark, bitmaps_path, _BITMAPS_DDL)
+
+
+def users_from_stored_bitmaps(stored: DataFrame) -> DataFrame:
+    """Exact distinct users per site over every stored day."""
+    return agg.merge_bitmaps(stored, ["site_id"], count_col="distinct_users")

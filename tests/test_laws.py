@@ -112,3 +112,20 @@ def test_status_durations_span_each_device(spark, sf):
 def test_status_changes_alternate(spark, sf):
     changes = devices.device_status_changes(spark, sf)
     assert changes.where(F.col("status").eqNullSafe(F.col("previous_status"))).count() == 0
+
+
+def test_incremental_user_bitmaps_are_idempotent_and_exact(spark, sf):
+    import tempfile
+
+    store = tempfile.mkdtemp(prefix="bitmap-store-")
+    feed = actions.actions(spark, sf)
+    early = feed.where(F.col("event_ts") < F.to_timestamp(F.lit("2026-03-10T00:00:00Z")))
+    first = actions.update_user_bitmaps(spark, early, store)
+    codes_before = {r["user_id"]: r["user_code"] for r in spark.read.parquet(f"{store}/codes/token=*/attempt=*").collect()}
+    actions.update_user_bitmaps(spark, feed, store)
+    again = actions.update_user_bitmaps(spark, feed, store)
+    codes_after = {r["user_id"]: r["user_code"] for r in spark.read.parquet(f"{store}/codes/token=*/attempt=*").collect()}
+    assert all(codes_after[u] == c for u, c in codes_before.items())
+    assert again.count() > first.count()
+    exact = actions.distinct_users_rollup(spark, sf).where(F.col("level") == 1)
+    assert bag(actions.users_from_stored_bitmaps(again), ["site_id", "distinct_users"]) == bag(exact, ["site_id", "distinct_users"])
