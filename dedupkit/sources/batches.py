@@ -11,7 +11,9 @@ marker. Loading writes every pending token of the input in one Spark job
 markers once the job has committed. A crash before the markers leaves an
 attempt folder without one: readers ignore it and the next load writes the
 token again under a new attempt, so nothing is ever deleted or overwritten
-and a retry can neither lose nor double rows. Tokens must be path-safe.
+and a retry can neither lose nor double rows. Tokens must be non-NULL and
+path-safe (a NULL token would be stored under Spark's default partition name
+and never match as complete).
 """
 
 from __future__ import annotations
