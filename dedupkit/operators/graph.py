@@ -79,10 +79,12 @@ def connected_components(links: DataFrame, node: str = "node", attr: str = "attr
     The shortcut lets labels jump along long chains, so a chain of L links
     settles in about log2(L) rounds instead of L. Rounds repeat until no
     label changes. Returns ``node`` and ``component``, the smallest node id
-    of its component, for every node that has at least one link.
+    of its component, for every node of ``links``; a node whose values are
+    all NULL links nothing and is its own component.
     """
-    edges = checkpointed(links.select(F.col(node).alias("n"), F.col(attr).alias("a")).where(F.col("a").isNotNull()).distinct())
-    labels = checkpointed(edges.select("n").distinct().withColumn("label", F.col("n")))
+    base = checkpointed(links.select(F.col(node).alias("n"), F.col(attr).alias("a")).distinct())
+    edges = base.where(F.col("a").isNotNull())
+    labels = checkpointed(base.select("n").distinct().withColumn("label", F.col("n")))
     while True:
         by_value = edges.join(labels, "n").groupBy("a").agg(F.min("label").alias("value_label"))
         proposed = edges.join(by_value, "a").groupBy("n").agg(F.min("value_label").alias("proposed"))

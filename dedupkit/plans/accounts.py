@@ -231,14 +231,13 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         ).alias("attr"),
     )
+    # Accounts without a usable email or phone stay as their own cluster.
     components = graph.connected_components(links, "account_id", "attr")
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    clustered = components.join(sizes, "component")
-    out = live.select("account_id").join(clustered, "account_id", "left")
-    return out.select(
+    return components.join(sizes, "component").select(
         "account_id",
-        F.coalesce("component", "account_id").alias("cluster_id"),
-        F.coalesce("cluster_size", F.lit(1)).cast("long").alias("cluster_size"),
+        F.col("component").alias("cluster_id"),
+        F.col("cluster_size").cast("long"),
     )
 
 

@@ -90,3 +90,10 @@ def test_long_chain_of_links_settles(spark):
     df = spark.createDataFrame(links, "node long, attr string")
     got = {r["node"]: r["component"] for r in graph.connected_components(df).collect()}
     assert set(got.values()) == {0} and len(got) == 300
+
+
+def test_nodes_without_values_are_their_own_component(spark):
+    links = [(1, "v"), (2, "v"), (3, None), (3, None), (4, None)]
+    df = spark.createDataFrame(links, "node long, attr string")
+    got = {r["node"]: r["component"] for r in graph.connected_components(df).collect()}
+    assert got == {1: 1, 2: 1, 3: 3, 4: 4}
