@@ -51,10 +51,12 @@ def newest_feed_wins() -> list[F.Column]:
 
 
 def versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account change feed, read with its declared schema."""
     return table(spark, data_dir, "account_versions")
 
 
 def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored account snapshot, read with its declared schema."""
     return table(spark, data_dir, "account_snapshot")
 
 

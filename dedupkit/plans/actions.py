@@ -45,18 +45,22 @@ def earliest_received() -> list[F.Column]:
 
 
 def earliest_event() -> list[F.Column]:
+    """Earliest event time, then lowest action id, then the earliest-received copy."""
     return [F.col("event_ts").asc(), F.col("action_id").asc(), F.col("received_ts").asc(), F.col("batch_id").asc()]
 
 
 def latest_event() -> list[F.Column]:
+    """Latest event time, then highest action id, then the earliest-received copy."""
     return [F.col("event_ts").desc(), F.col("action_id").desc(), F.col("received_ts").asc(), F.col("batch_id").asc()]
 
 
 def actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw action feed, read with its declared schema."""
     return table(spark, data_dir, "user_actions")
 
 
 def known_users(df: DataFrame) -> DataFrame:
+    """Rows of signed-in users (anonymous actions have a NULL user_id)."""
     return df.where(F.col("user_id").isNotNull())
 
 
@@ -300,6 +304,7 @@ def purchase_revenue_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lateness_bucket(seconds: F.Column) -> F.Column:
+    """The lateness class of an arrival delay in seconds."""
     return (
         F.when(seconds < 0, "early")
         .when(seconds < 60, "under_1m")

@@ -19,6 +19,7 @@ BLOCK_COLUMNS = ["block_name", "site_id", "day", "path", "hits", "bytes", "reven
 
 
 def blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counter rows of every inserted block, read with their declared schema."""
     return table(spark, data_dir, "counter_blocks")
 
 

@@ -23,14 +23,17 @@ DEVICE_COLUMNS = [
 
 
 def newest() -> list[F.Column]:
+    """Latest report time, then highest device counter, then highest report id."""
     return [F.col("reported_ts").desc(), F.col("seq").desc(), F.col("report_id").desc()]
 
 
 def oldest() -> list[F.Column]:
+    """Report order within a device: report time, device counter, report id."""
     return [F.col("reported_ts").asc(), F.col("seq").asc(), F.col("report_id").asc()]
 
 
 def reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The device status reports, read with their declared schema."""
     return table(spark, data_dir, "device_status")
 
 

@@ -36,6 +36,7 @@ def event_oldest() -> list[F.Column]:
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events table, read with its declared schema."""
     return table(spark, data_dir, "events")
 
 
@@ -65,6 +66,7 @@ def event_type_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineitem(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order line table."""
     return table(spark, data_dir, "lineitem")
 
 
@@ -103,6 +105,7 @@ def order_key_sketches_by_flag(spark: SparkSession, data_dir: str, out: str | No
 
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders table."""
     return table(spark, data_dir, "orders")
 
 
@@ -130,6 +133,7 @@ def order_statuses_per_customer(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents table."""
     return table(spark, data_dir, "documents")
 
 
