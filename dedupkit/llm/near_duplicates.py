@@ -1,20 +1,22 @@
 """Groups of near-duplicate documents, by a multi-index Hamming join of MinHash signatures.
 
 Two documents are near duplicates when the Jaccard similarity of their sets
-of word shingles reaches a threshold. A signature holds 32 MinHash values cut
-to 16 bits. Values at one position differ with probability 1 - similarity,
+of word shingles reaches a threshold. A signature holds 48 MinHash values cut
+to 10 bits. Values at one position differ with probability 1 - similarity,
 so similar documents have signatures at a small Hamming distance.
 
-Signatures are split into 8 chunks of 4 values. By the pigeonhole principle,
+Signatures are split into 8 chunks of 6 values. By the pigeonhole principle,
 two signatures that differ in at most 15 values have a chunk with at most one
 difference. Leaving out each value of a chunk in turn therefore gives keys
 of which such a pair shares at least one: no pair within that distance is
-missed. At a similarity of 0.8 a pair lies beyond it once in about 10,000.
-
-Pairs are never expanded within a group of copies. Documents with equal sets
-are one node. Every node of a key is first compared with the key's smallest
-node; only nodes that are still in different groups afterwards are compared
-with each other. Every link is confirmed on the full sets.
+missed, and most pairs beyond it are found too. At a similarity of exactly 0.8
+a pair shares no key about once in 5,000.
+
+Documents with equal sets are one node. Within a key, nodes are compared with
+one center at a time, over several rounds with different centers, which joins
+a large group of copies without expanding its pairs. Only nodes that are still
+in different groups after that are compared with each other. Every link is
+confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -27,12 +29,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dedupkit.llm.texts import LOWER, hashed_words, map_texts, mix, stored
+from dedupkit.llm.texts import LOWER, hashed_words, map_texts, mix, slices, stored
 from dedupkit.operators.graph import connected_components
 from dedupkit.sources.tables import table
 
-CHUNKS, CHUNK_VALUES = 8, 4
-MAX_DISTANCE = 2 * CHUNKS - 1
+CHUNKS, CHUNK_VALUES, BITS = 8, 6, 10
+# Pairs up to this distance are confirmed; one with a similarity of 0.8 lies beyond it once in about 10,000.
+MAX_DISTANCE = 20
+CENTER_ROUNDS = 4
 _ODD = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -56,7 +60,7 @@ def shingles(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(texts: list[bytes], words: int) -> tuple:
-    """Per text: number of distinct shingles, hash of their set, and the signature, four values to a long."""
+    """Per text: number of distinct shingles, hash of their set, and the signature, one chunk to a long."""
     hashes, offsets = shingles(texts, words)
     n = len(texts)
     size, node = np.zeros(n, np.int64), np.zeros(n, np.uint64)
@@ -68,35 +72,40 @@ def signatures(texts: list[bytes], words: int) -> tuple:
     full = np.flatnonzero(np.diff(offsets))
     if len(full):
         for k in range(CHUNKS * CHUNK_VALUES):
-            low = mix(np.minimum.reduceat(hashes * _ODD[k + 8], offsets[full])) >> np.uint64(48)
-            packed[full, k // CHUNK_VALUES] |= low << np.uint64(16 * (k % CHUNK_VALUES))
+            low = mix(np.minimum.reduceat(hashes * _ODD[k + 8], offsets[full])) >> np.uint64(64 - BITS)
+            packed[full, k // CHUNK_VALUES] |= low << np.uint64(BITS * (k % CHUNK_VALUES))
     return size, node.view(np.int64), list(packed.view(np.int64))
 
 
 def _chunk_keys(signature: str):
     """The keys of a signature: each chunk with each of its values left out."""
+    every, one = (1 << (BITS * CHUNK_VALUES)) - 1, (1 << BITS) - 1
     return F.array(*(
-        F.xxhash64(F.lit(c * CHUNK_VALUES + v), F.col(signature)[c].bitwiseAND(F.lit(_signed(~(0xFFFF << (16 * v))))))
+        F.xxhash64(F.lit(c * CHUNK_VALUES + v), F.col(signature)[c].bitwiseAND(F.lit(every ^ (one << (BITS * v)))))
         for c in range(CHUNKS) for v in range(CHUNK_VALUES)
     ))
 
 
-def _signed(x: int) -> int:
-    x &= (1 << 64) - 1
-    return x - (1 << 64) if x >> 63 else x
-
-
 def _distance(a: str, b: str):
-    """Number of 16-bit values in which two signatures differ."""
+    """Number of values in which two signatures differ."""
+    lanes = sum(1 << (BITS * v) for v in range(CHUNK_VALUES))
     total = []
     for c in range(CHUNKS):
         x = F.col(a)[c].bitwiseXOR(F.col(b)[c])
-        for shift in (8, 4, 2, 1):
-            x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
-        total.append(F.bit_count(x.bitwiseAND(F.lit(0x0001000100010001))))
+        for shift in (1, 2, 4, 2):  # the lowest bit of each value becomes the OR of its ten
+            x = x.bitwiseOR(F.shiftright(x, shift))
+        total.append(F.bit_count(x.bitwiseAND(F.lit(lanes))))
     return reduce(add, total)
 
 
+def _sets(texts: list[bytes], words: int) -> list[np.ndarray]:
+    found = []
+    for a, b in slices(texts):
+        hashes, offsets = shingles(texts[a:b], words)
+        found += [np.unique(hashes[x:y]) for x, y in zip(offsets, offsets[1:])]
+    return found
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full shingle sets are similar enough."""
     both = (
@@ -107,15 +116,12 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
 
     def run(batches):
         for batch in batches:
-            sides = [[], []]
-            for side, column in zip(sides, (2, 3)):
-                for text in batch.column(column):
-                    side.append(np.unique(shingles([text.as_py()], words)[0]))
-            keep = []
-            for x, y in zip(*sides):
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+                keep = []
+                for x, y in zip(*(_sets(part.column(c).to_pylist(), words) for c in (2, 3))):
+                    shared = len(np.intersect1d(x, y, assume_unique=True))
+                    keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return both.mapInArrow(run, "a bigint, b bigint")
 
@@ -145,33 +151,40 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", words: int =
     )
     nodes = described.where("n_shingles > 0").dropDuplicates(["node"]).select("node", "row_key", "signature")
     keys = nodes.select("node", F.explode(_chunk_keys("signature")).alias("key"))
-    centers = keys.groupBy("key").agg(F.min("node").alias("center"), F.max("node").alias("last")).where("center < last").drop("last")
-    shared = stored(keys.join(centers, "key"), "near-duplicates")
-
-    near = stored(nodes.join(shared.select("node").distinct(), "node"), "near-duplicates")
+    several = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("key")
+    open_keys = stored(keys.join(several, "key"), "near-duplicates")
+    near = stored(nodes.join(open_keys.select("node").distinct(), "node"), "near-duplicates")
     texts = stored(keyed.join(near.select("node", "row_key"), "row_key").select("node", "text").dropDuplicates(["node"]), "near-duplicates")
 
-    def close(pairs: DataFrame) -> DataFrame:
-        side = near.select("node", "signature")
-        return (
-            pairs.distinct()
-            .join(side.toDF("a", "signature_a"), "a")
-            .join(side.toDF("b", "signature_b"), "b")
-            .where(_distance("signature_a", "signature_b") <= MAX_DISTANCE)
-            .select("a", "b")
-        )
-
-    links = stored(_confirmed(close(shared.where("node != center").select(F.col("node").alias("a"), F.col("center").alias("b"))), texts, words, percent), "near-duplicates")
-    group = _groups(links)
-    placed = shared.select("key", "node").join(group, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    split = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("key")
-    open_keys = stored(placed.join(split, "key"), "near-duplicates")
-    other = open_keys.toDF("key", "b", "component_b")
-    rest = open_keys.toDF("key", "a", "component_a").join(other, "key").where("component_a < component_b").select("a", "b")
-    more = stored(_confirmed(close(rest), texts, words, percent), "near-duplicates")
-    if more.limit(1).count():
-        group = _groups(links.unionByName(more))
-
+    side = near.select("node", "signature", F.col("node").alias("component"))
+    links = None
+    for turn in range(CENTER_ROUNDS + 1):
+        if turn < CENTER_ROUNDS:
+            # XOR with a constant puts the nodes in another order each round, so that each has another center.
+            order = int(_ODD[turn].view(np.int64))
+            centers = open_keys.groupBy("key").agg(F.min(F.col("node").bitwiseXOR(F.lit(order))).bitwiseXOR(F.lit(order)).alias("b"))
+            pairs = (
+                open_keys.join(centers, "key").where("node != b").select(F.col("node").alias("a"), "b").distinct()
+                .join(side.toDF("a", "signature_a", "component_a"), "a")
+                .join(side.toDF("b", "signature_b", "component_b"), "b")
+                .where((F.col("component_a") != F.col("component_b")) & (_distance("signature_a", "signature_b") <= MAX_DISTANCE))
+            )
+        else:
+            member = open_keys.join(side, "node")
+            one = member.select("key", *(F.col(c).alias(f"{c}_a") for c in side.columns))
+            other = member.select("key", *(F.col(c).alias(f"{c}_b") for c in side.columns))
+            close = (F.col("component_a") < F.col("component_b")) & (_distance("signature_a", "signature_b") <= MAX_DISTANCE)
+            pairs = one.join(other, (one["key"] == other["key"]) & close).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+        found = stored(_confirmed(pairs.select("a", "b"), texts, words, percent), "near-duplicates")
+        if found.limit(1).count():
+            links = found if links is None else links.unionByName(found)
+            group = _groups(links)
+            side = stored(near.select("node", "signature").join(group, "node", "left").withColumn("component", F.coalesce("component", "node")), "near-duplicates")
+            placed = open_keys.join(side.select("node", "component"), "node")
+            split = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("key")
+            open_keys = stored(open_keys.join(split, "key"), "near-duplicates")
+
+    group = side.select("node", "component")
     member = (
         described.join(group, "node", "left")
         .select(id_col, "row_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("component"))
