@@ -26,7 +26,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dedupkit.llm.texts import LOWER, hashed_words, map_texts, mix, slices, stored
@@ -136,8 +136,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", words: int =
     """Each document's group of near duplicates.
 
     Returns one row per row of ``docs``: the id, ``row_key`` (hash of id and
-    text), ``n_shingles``, ``component_id`` (the smallest id that can be
-    reached over links) and ``kept`` (whether that is its own id). Documents
+    text), ``n_shingles``, ``group`` (equal for the rows of a group, NULL without
+    shingles), ``component_id`` (the smallest id that can be reached over links) and ``kept`` (whether that is its own id). Documents
     link when ``100 * shared shingles >= percent * shingles in either``.
     NULL, empty and wordless texts link with nothing. Repeated rows are copies
     and share a group. Rows with a NULL id belong to groups but never stand
@@ -191,11 +191,21 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", words: int =
     )
     least = member.where("component is not null").groupBy("component").agg(F.min(id_col).alias("component_id"))
     return member.join(least, "component", "left").select(
-        id_col, "row_key", "n_shingles",
+        id_col, "row_key", "n_shingles", F.col("component").alias("group"),
         F.when(F.col("component").isNull(), F.col(id_col)).otherwise(F.col("component_id")).alias("component_id"),
     ).withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
 
 
+def one_of_each_group(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The documents without near duplicates: of each group the row with the smallest id, and all rows without words."""
+    first = F.min(F.struct(F.col(id_col).isNull(), id_col, "row_key"))
+    chosen = groups.where("group is not null").groupBy("group").agg(first.alias("first")).select("first.row_key", F.lit(True).alias("only one"))
+    wordless = groups.where("group is null").select("row_key", F.lit(False).alias("only one")).distinct()
+    keyed = docs.withColumn("row_key", F.xxhash64(F.col(id_col), F.col("text"))).join(chosen.unionByName(wordless), "row_key")
+    nth = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    return keyed.withColumn("nth row", nth).where(~F.col("only one") | (F.col("nth row") == 1)).select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of ``documents`` on shingles of four words: one row per document."""
-    return near_duplicate_groups(table(spark, data_dir, "documents"), words=4).drop("row_key")
+    return near_duplicate_groups(table(spark, data_dir, "documents"), words=4).drop("row_key", "group")

@@ -49,30 +49,32 @@ def slices(texts: Sequence[bytes]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def map_texts(df: DataFrame, fn: Callable[[list[bytes]], Sequence], outputs: str, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
+def map_texts(df: DataFrame, fn: Callable[[list[bytes]], Sequence], outputs: str, text: str = "text", keep: Sequence[str] | None = None, also: Sequence[str] = ()) -> DataFrame:
     """Append the columns that ``fn`` computes from each text.
 
     ``fn`` gets a list of texts as UTF-8 bytes (NULL as empty) and returns one
     sequence of values per column of ``outputs``, a DDL string. Of the input's
     columns only ``keep`` (all by default) pass through; an input column with
-    the name of an output is replaced by it.
+    the name of an output is replaced by it. The columns ``also`` are given to
+    ``fn`` as further lists.
     """
     fields = StructType.fromDDL(outputs)
     taken = {f.name.lower() for f in fields}
     kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in taken]
-    source = df.select(*(F.col(f"`{c}`") for c in kept), F.col(text).cast("string").cast("binary").alias("text bytes"))
+    source = df.select(*(F.col(f"`{c}`") for c in kept), *(F.col(c).alias(f"also {c}") for c in also), F.col(text).cast("string").cast("binary").alias("text bytes"))
     types = [ARROW[f.dataType.simpleString()] for f in fields]
     names = [*kept, *fields.names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or b"" for t in batch.column(len(kept)).to_pylist()]
+            texts = [t or b"" for t in batch.column(batch.num_columns - 1).to_pylist()]
+            more = [batch.column(len(kept) + i).to_pylist() for i in range(len(also))]
             for a, b in slices(texts):
-                values = [pa.array(v, t) for v, t in zip(fn(texts[a:b]), types)]
+                values = [pa.array(v, t) for v, t in zip(fn(texts[a:b], *(m[a:b] for m in more)), types)]
                 part = batch.slice(a, b - a)
                 yield pa.RecordBatch.from_arrays([*(part.column(i) for i in range(len(kept))), *values], names=names)
 
-    return source.mapInArrow(run, StructType([*source.schema.fields[:-1], *fields.fields]))
+    return source.mapInArrow(run, StructType([*source.schema.fields[: len(kept)], *fields.fields]))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
