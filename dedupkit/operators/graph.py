@@ -73,12 +73,12 @@ def connected_components(links: DataFrame, node: str = "node", attr: str = "attr
     edges, not a trillion.
 
     Min-label propagation with shortcuts: every node starts with its own id
-    as label; each round a value takes the smallest label of its nodes, a
-    node the smallest label of its values, and then the label of its label
-    (labels are always node ids of the same component, so this is safe).
-    The shortcut lets labels jump along long chains, so a chain of L links
-    settles in about log2(L) rounds instead of L. Rounds repeat until no
-    label changes. Returns ``node`` and ``component``, the smallest node id
+    as label; each round a value takes the smallest label of its nodes, and
+    both a node and the node that is its label take the smallest label of the
+    node's values. Then a node takes the label of its label (labels are always
+    node ids of the same component, so this is safe). Lowering the label's own
+    label moves whole groups at once, so a chain of L links settles in about
+    log2(L) rounds in any order of ids. Rounds repeat until no label changes. Returns ``node`` and ``component``, the smallest node id
     of its component, for every node of ``links``; a node whose values are
     all NULL links nothing and is its own component.
     """
@@ -86,8 +86,10 @@ def connected_components(links: DataFrame, node: str = "node", attr: str = "attr
     edges = base.where(F.col("a").isNotNull())
     labels = checkpointed(base.select("n").distinct().withColumn("label", F.col("n")))
     while True:
-        by_value = edges.join(labels, "n").groupBy("a").agg(F.min("label").alias("value_label"))
-        proposed = edges.join(by_value, "a").groupBy("n").agg(F.min("value_label").alias("proposed"))
+        labelled = edges.join(labels, "n")
+        by_value = labelled.groupBy("a").agg(F.min("label").alias("value_label"))
+        reached = labelled.join(by_value, "a").select(F.explode(F.array("n", "label")).alias("n"), "value_label")
+        proposed = reached.groupBy("n").agg(F.min("value_label").alias("proposed"))
         stepped = labels.join(proposed, "n", "left").select(
             "n", F.col("label").alias("old"), F.least("label", F.coalesce("proposed", "label")).alias("label")
         )
