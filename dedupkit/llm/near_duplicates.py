@@ -12,11 +12,10 @@ of which such a pair shares at least one: no pair within that distance is
 missed, and most pairs beyond it are found too. At a similarity of exactly 0.8
 a pair shares no key about once in 5,000.
 
-Documents with equal sets are one node. Within a key, nodes are compared with
-one center at a time, over several rounds with different centers, which joins
-a large group of copies without expanding its pairs. Only nodes that are still
-in different groups after that are compared with each other. Every link is
-confirmed on the full sets.
+Documents with equal sets are one node. Within a key, nodes are first compared
+with a few centers only, which joins a large group of copies without expanding
+its pairs. Nodes that are still in different groups after that are compared
+with each other. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -36,7 +35,7 @@ from dedupkit.sources.tables import table
 CHUNKS, CHUNK_VALUES, BITS = 8, 6, 10
 # Pairs up to this distance are confirmed; one with a similarity of 0.8 lies beyond it once in about 10,000.
 MAX_DISTANCE = 20
-CENTER_ROUNDS = 4
+CENTERS = 4
 _ODD = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -156,35 +155,30 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", words: int =
     near = stored(nodes.join(open_keys.select("node").distinct(), "node"), "near-duplicates")
     texts = stored(keyed.join(near.select("node", "row_key"), "row_key").select("node", "text").dropDuplicates(["node"]), "near-duplicates")
 
-    side = near.select("node", "signature", F.col("node").alias("component"))
-    links = None
-    for turn in range(CENTER_ROUNDS + 1):
-        if turn < CENTER_ROUNDS:
-            # XOR with a constant puts the nodes in another order each round, so that each has another center.
-            order = int(_ODD[turn].view(np.int64))
-            centers = open_keys.groupBy("key").agg(F.min(F.col("node").bitwiseXOR(F.lit(order))).bitwiseXOR(F.lit(order)).alias("b"))
-            pairs = (
-                open_keys.join(centers, "key").where("node != b").select(F.col("node").alias("a"), "b").distinct()
-                .join(side.toDF("a", "signature_a", "component_a"), "a")
-                .join(side.toDF("b", "signature_b", "component_b"), "b")
-                .where((F.col("component_a") != F.col("component_b")) & (_distance("signature_a", "signature_b") <= MAX_DISTANCE))
-            )
-        else:
-            member = open_keys.join(side, "node")
-            one = member.select("key", *(F.col(c).alias(f"{c}_a") for c in side.columns))
-            other = member.select("key", *(F.col(c).alias(f"{c}_b") for c in side.columns))
-            close = (F.col("component_a") < F.col("component_b")) & (_distance("signature_a", "signature_b") <= MAX_DISTANCE)
-            pairs = one.join(other, (one["key"] == other["key"]) & close).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-        found = stored(_confirmed(pairs.select("a", "b"), texts, words, percent), "near-duplicates")
-        if found.limit(1).count():
-            links = found if links is None else links.unionByName(found)
-            group = _groups(links)
-            side = stored(near.select("node", "signature").join(group, "node", "left").withColumn("component", F.coalesce("component", "node")), "near-duplicates")
-            placed = open_keys.join(side.select("node", "component"), "node")
-            split = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("key")
-            open_keys = stored(open_keys.join(split, "key"), "near-duplicates")
-
-    group = side.select("node", "component")
+    # XOR with a constant puts the nodes in another order, so that each constant gives a key another center.
+    orders = [int(x) for x in _ODD[:CENTERS].view(np.int64)]
+    centers = open_keys.groupBy("key").agg(*(F.min(F.col("node").bitwiseXOR(F.lit(x))).bitwiseXOR(F.lit(x)).alias(f"c{i}") for i, x in enumerate(orders)))
+    side = near.select("node", "signature")
+    pairs = (
+        open_keys.join(centers, "key").select(F.col("node").alias("a"), F.explode(F.array_distinct(F.array(*(f"c{i}" for i in range(CENTERS))))).alias("b"))
+        .where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        .join(side.toDF("a", "signature_a"), "a").join(side.toDF("b", "signature_b"), "b")
+        .where(_distance("signature_a", "signature_b") <= MAX_DISTANCE)
+    )
+    links = stored(_confirmed(pairs.select("a", "b"), texts, words, percent), "near-duplicates")
+    group = _groups(links)
+
+    side = stored(side.join(group, "node", "left").withColumn("component", F.coalesce("component", "node")), "near-duplicates")
+    placed = open_keys.join(side, "node")
+    split = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("key")
+    apart = stored(placed.join(split, "key"), "near-duplicates")
+    one, other = (apart.select(*(F.col(c).alias(f"{c}_{x}") for c in apart.columns)) for x in "ab")
+    close = (F.col("component_a") < F.col("component_b")) & (_distance("signature_a", "signature_b") <= MAX_DISTANCE)
+    rest = one.join(other, (F.col("key_a") == F.col("key_b")) & close).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    more = stored(_confirmed(rest, texts, words, percent), "near-duplicates")
+    if more.limit(1).count():
+        group = _groups(links.unionByName(more))
+
     member = (
         described.join(group, "node", "left")
         .select(id_col, "row_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("component"))
