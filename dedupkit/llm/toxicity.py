@@ -35,8 +35,8 @@ def word_features(texts: list[bytes]) -> list[np.ndarray]:
 class LinearModel:
     """Logistic regression on the words of a text and a few dense inputs."""
 
-    def __init__(self, rounds: int = 120, rate: float = 0.1, shrink: float = 1e-4):
-        self.rounds, self.rate, self.shrink = rounds, rate, shrink
+    def __init__(self, rounds: int = 150, rate: float = 0.15, shrink: float = 1e-4, smooth: float = 5.0):
+        self.rounds, self.rate, self.shrink, self.smooth = rounds, rate, shrink, smooth
 
     def fit(self, words: list[np.ndarray], dense: np.ndarray, truth: np.ndarray) -> LinearModel:
         flat = np.concatenate([*words, np.zeros(0, np.int32)])
@@ -46,17 +46,22 @@ class LinearModel:
         often = np.bincount(column, minlength=len(used)) > 1
         flat_ok = often[column]
         row, column = row[flat_ok], (np.cumsum(often) - 1)[column[flat_ok]]
+        # Words start from, and count by, how much more often they stand in one class than in the other.
+        share = float(truth.mean()) if len(truth) else 0.5
+        seen, hits = np.bincount(column, minlength=int(often.sum())), np.bincount(column, truth[row], int(often.sum()))
+        lean = np.log((hits + self.smooth * share + 1e-9) / ((seen + self.smooth) * share + 1e-9)) - np.log((seen - hits + self.smooth * (1 - share) + 1e-9) / ((seen + self.smooth) * (1 - share) + 1e-9))
+        strength = lean[column]
         weights = np.zeros(int(often.sum()) + dense.shape[1] + 1)
         mean, square, n_words = np.zeros_like(weights), np.zeros_like(weights), int(often.sum())
         for step in range(1, self.rounds + 1 if len(words) else 1):
-            score = np.bincount(row, weights[column], len(words)) + dense @ weights[n_words:-1] + weights[-1]
+            score = np.bincount(row, weights[column] * strength, len(words)) + dense @ weights[n_words:-1] + weights[-1]
             error = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - truth) / len(words)
-            slope = np.concatenate([np.bincount(column, error[row], n_words), dense.T @ error, [error.sum()]])
+            slope = np.concatenate([np.bincount(column, error[row] * strength, n_words), dense.T @ error, [error.sum()]])
             slope[:-1] += self.shrink * weights[:-1]
             mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
             weights -= self.rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         self.words = np.zeros(1 << WORD_BITS, np.float32)
-        self.words[used[often]] = weights[:n_words]
+        self.words[used[often]] = weights[:n_words] * lean
         self.dense, self.bias = weights[n_words:-1], weights[-1]
         return self
 
