@@ -30,12 +30,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dedupkit.llm.texts import SpanHashes, map_texts, stored
+from dedupkit.llm.texts import SpanHashes, map_texts, mix, stored
 from dedupkit.sources.tables import table
 
 LENGTH = 400
 ANCHOR = 64
 BLOCK_ROWS = 20_000
+#: Most contexts of one anchor that are sorted in one task: about 100 MB.
+MOST_CONTEXTS = 60_000
 END = 256  # stands outside a text and equals nothing, not even itself
 _AT_BITS = np.uint64(24)
 
@@ -96,11 +98,11 @@ def repeated_starts(columns: np.ndarray, length: int = LENGTH) -> tuple[np.ndarr
 
 def _aligned(contexts: list[bytes], lefts: np.ndarray, length: int) -> np.ndarray:
     """The contexts as columns, with all anchors in the same column."""
-    rows = np.full((len(contexts), 2 * length - ANCHOR), END, np.uint16)
-    for row, context, left in zip(rows, contexts, lefts):
+    columns = np.full((2 * length - ANCHOR, len(contexts)), END, np.uint16)
+    for i, (context, left) in enumerate(zip(contexts, lefts)):
         start = length - ANCHOR - left
-        row[start : start + len(context)] = np.frombuffer(context, np.uint8)
-    return np.ascontiguousarray(rows.T)
+        columns[start : start + len(context), i] = np.frombuffer(context, np.uint8)
+    return columns
 
 
 def _sort_contexts(length: int):
@@ -136,21 +138,24 @@ def _sort_contexts(length: int):
 
 
 def _window_hashes(length: int):
+    """Hashes of the strings of each context; equal for equal strings at the same place from the same anchor."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, context in enumerate(batch.column("context").to_pylist()):
+            contexts, anchor, around, times, left = (batch.column(c) for c in ("context", "anchor", "around", "times", "left"))
+            for i, context in enumerate(contexts.to_pylist()):
                 starts = np.arange(len(context) - length + 1)
-                n, row = len(starts), {c: batch.column(c)[i].as_py() for c in ("anchor", "around", "times", "left")}
+                own = SpanHashes(np.frombuffer(context, np.uint8))(starts, starts + length)
+                place = mix(np.uint64(anchor[i].as_py() & (1 << 64) - 1) + (left[i].as_py() - starts + length).astype(np.uint64))
                 yield pa.RecordBatch.from_pydict({
-                    "anchor": np.full(n, row["anchor"]), "around": np.full(n, row["around"]), "times": np.full(n, row["times"]),
-                    "start": starts.astype(np.int32), "before": (row["left"] - starts).astype(np.int32),
-                    "string": SpanHashes(np.frombuffer(context, np.uint8))(starts, starts + length).view(np.int64),
+                    "string": mix(own ^ place).view(np.int64), "start": starts.astype(np.int32), "times": np.full(len(starts), times[i].as_py()),
+                    "anchor": np.full(len(starts), anchor[i].as_py()), "around": np.full(len(starts), around[i].as_py()),
                 })
 
     return run
 
 
-def repeated_spans(docs: DataFrame, text: str = "text", id_col: str = "doc_id", length: int = LENGTH, hot: int = BLOCK_ROWS) -> DataFrame:
+def repeated_spans(docs: DataFrame, text: str = "text", id_col: str = "doc_id", length: int = LENGTH, hot: int = MOST_CONTEXTS) -> DataFrame:
     """Bytes of each text covered by a string of ``length`` bytes that starts at another place too.
 
     Returns ``row_key`` (hash of id and text) and ``spans``, an array of ``start``
@@ -180,9 +185,9 @@ def repeated_spans(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
     few = cut.where("hot is null").select("anchor", "around", "times", "left", "context")
     sorted_ = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sort_contexts(length), "anchor bigint, around bigint, first int, last int")
     solved = sorted_.where("last >= 0")
-    many = cut.where("hot").mapInArrow(_window_hashes(length), "anchor bigint, around bigint, times bigint, start int, before int, string bigint")
-    twice = many.groupBy("anchor", "before", "string").agg(F.sum("times").alias("n")).where("n > 1").drop("n")
-    solved = solved.unionByName(many.join(twice, ["anchor", "before", "string"]).groupBy("anchor", "around").agg(F.min("start").alias("first"), F.max("start").alias("last")))
+    many = cut.where("hot").mapInArrow(_window_hashes(length), "string bigint, start int, times bigint, anchor bigint, around bigint")
+    twice = many.groupBy("string").agg(F.sum("times").alias("n")).where("n > 1").drop("n")
+    solved = solved.unionByName(many.drop("times").join(twice, "string").groupBy("anchor", "around").agg(F.min("start").alias("first"), F.max("start").alias("last")))
 
     start = F.greatest(F.col("at") - (length - ANCHOR), F.lit(0))
     span = F.struct((start + F.col("first")).alias("start"), (start + F.col("last") + length).alias("stop"))
