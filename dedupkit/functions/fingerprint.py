@@ -3,8 +3,8 @@
 A row fingerprint is the SHA-256 of the row rendered as JSON. Rendering as
 JSON keeps NULLs apart from values and keeps field boundaries, so ('a', NULL)
 and (NULL, 'a') differ, which concatenation-based hashes cannot promise.
-Timestamps are cast to strings first because JSON rendering cuts them to
-milliseconds.
+Timestamps are rendered as microseconds, at any depth, because JSON would cut
+them to milliseconds and write them in the session's time zone.
 
 A bag fingerprint sums row hashes, which ignores row order but counts
 multiplicity. Two 60-bit slices of each hash are summed as decimals, so the
@@ -20,20 +20,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _renderable(df: DataFrame, name: str) -> Column:
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return c.cast("string").alias(name)
-    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+def _renderable(c: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.TimestampType):
+        return F.unix_micros(c)
+    if isinstance(kind, T.TimestampNTZType):
+        return c.cast("string")
+    if isinstance(kind, (T.FloatType, T.DoubleType)):
         # NaN and infinities are not JSON numbers; keep them as text.
-        return F.when(F.isnan(c), F.lit("NaN")).otherwise(c.cast("string")).alias(name)
-    return c.alias(name)
+        return F.when(F.isnan(c), F.lit("NaN")).otherwise(c.cast("string"))
+    if isinstance(kind, T.StructType):
+        return F.when(c.isNotNull(), F.struct(*(_renderable(c[f.name], f.dataType).alias(f.name) for f in kind)))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(c, lambda x: _renderable(x, kind.elementType))
+    return c
 
 
 def row_fingerprint(df: DataFrame, cols: Sequence[str]) -> Column:
     """Hex SHA-256 of the given columns of a row."""
-    return F.sha2(F.to_json(F.struct(*[_renderable(df, c) for c in cols]), {"ignoreNullFields": "false"}), 256)
+    return F.sha2(F.to_json(F.struct(*[_renderable(F.col(c), df.schema[c].dataType).alias(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
 
 
 def fingerprint_parts(fp: Column) -> tuple[Column, Column]:

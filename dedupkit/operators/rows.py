@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from dedupkit.functions.ordering import newest_first, oldest_first
 from dedupkit.functions.text import text_form
+from dedupkit.session import checkpointed
 
 _RN = "__rn"
 
@@ -152,8 +153,9 @@ def drop_repeats(
 
 
 def dedup_in_bucket(df: DataFrame, keys: Sequence[str], by: Sequence[Column], ts: str, width: str, bucket_col: str = "bucket_start") -> DataFrame:
-    """First row per key in each tumbling time bucket of ``width`` (e.g. '1 day')."""
-    with_bucket = df.withColumn(bucket_col, F.window(F.col(ts), width).start)
+    """First row per key in each tumbling time bucket of ``width`` (e.g. '1 day'). Rows without a time share a bucket, NULL."""
+    micros, wide = F.unix_micros(ts), F.unix_micros(F.timestamp_micros(F.lit(0)) + F.expr(f"INTERVAL '{width}'"))
+    with_bucket = df.withColumn(bucket_col, F.timestamp_micros(micros - F.pmod(micros, wide)))
     return keep_top(with_bucket, [*keys, bucket_col], by)
 
 
@@ -174,12 +176,11 @@ def flag_duplicates(df: DataFrame, keys: Sequence[str], by: Sequence[Column], id
     joined back on the key; a hot key's rows are split by adaptive skew-join
     handling instead of meeting in one window task. Exactly one row per key is
     unflagged, even when the survivor has identical copies: copies are told
-    apart by a row tag taken from each row's position in its input partition,
-    so the input must be reproducible row for row (a table scan, or a
-    checkpointed or written DataFrame).
+    apart by a number given to each row, which is stored with the rows so that
+    both sides of the join see the same one whatever the input.
     """
     tag = "__tag"
-    tagged = df.withColumn(tag, F.monotonically_increasing_id())
+    tagged = checkpointed(df.withColumn(tag, F.monotonically_increasing_id()))
     k = F.struct(*[F.col(c) for c in keys])
     winners = keep_top(tagged, keys, by).select(k.alias("__k"), F.col(id_col).alias(survivor_col), F.col(tag).alias("__win"))
     joined = tagged.withColumn("__k", k).join(winners, "__k", "left")

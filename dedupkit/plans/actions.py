@@ -23,9 +23,9 @@ from dedupkit.functions.text import ACTION_TYPES, normalized_token, url_page
 from dedupkit.functions.time import seconds_between, utc_date, utc_hour_start, week_start
 from dedupkit.operators import aggregates as agg
 from dedupkit.operators import batches, joins, rows, sets
-from dedupkit.plans.common import bounded_broadcast, write_result
+from dedupkit.plans.common import write_result
 from dedupkit.session import new_run_dir
-from dedupkit.sources.batches import append_batches, append_once, committed_attempts, read_committed
+from dedupkit.sources.batches import append_batches, append_once, read_committed
 from dedupkit.sources.tables import USER_ACTIONS_DDL, table
 
 ACTION_COLUMNS = [
@@ -344,7 +344,7 @@ def dedup_ratio_by_producer(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("batch_id", utc_date("received_ts").alias("day"), "action_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    producers = bounded_broadcast(batch_producers(spark, data_dir))
+    producers = batch_producers(spark, data_dir)
     joined = per_action.join(producers, "batch_id", "left")
     out = joined.groupBy("producer", "day").agg(
         F.sum("n").alias("row_count"),
@@ -384,7 +384,7 @@ def validate_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unloadable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose batch has no committed attempt, with the reason."""
-    status = bounded_broadcast(batch_status(spark, data_dir))
+    status = batch_status(spark, data_dir)
     joined = actions(spark, data_dir).join(status, "batch_id", "left")
     reason = F.when(F.col("committed").isNull(), "unknown_batch").when(F.col("open"), "open").otherwise("aborted")
     return joined.where(~F.coalesce(F.col("committed"), F.lit(False))).select(*ACTION_COLUMNS, reason.alias("reason"))
@@ -397,7 +397,7 @@ def quarantine_unloadable_rows(spark: SparkSession, data_dir: str, out: str | No
 
 def failing_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows failing the site, action-name or amount checks, with the first failed check."""
-    sites = bounded_broadcast(table(spark, data_dir, "sites").select("site_id", F.lit(True).alias("known_site")))
+    sites = table(spark, data_dir, "sites").select("site_id", F.lit(True).alias("known_site"))
     joined = actions(spark, data_dir).join(sites, "site_id", "left")
     reason = (
         F.when(F.col("known_site").isNull(), "unknown_site")
@@ -422,7 +422,7 @@ def ingest_committed_batches(spark: SparkSession, data_dir: str, table_path: str
     complete are skipped and tokens left incomplete by a crash are written
     again. Returns the tokens written by this run.
     """
-    rows_to_load = actions(spark, data_dir).join(bounded_broadcast(loadable_batches(spark, data_dir)), "batch_id", "left_semi")
+    rows_to_load = actions(spark, data_dir).join(loadable_batches(spark, data_dir), "batch_id", "left_semi")
     return append_batches(rows_to_load.select(*ACTION_COLUMNS), table_path, "batch_id")
 
 
@@ -460,32 +460,26 @@ def resent_rows_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _CODES_DDL = "user_id bigint, user_code bigint"
-_BITMAPS_DDL = "site_id bigint, day date, bucket bigint, bitmap binary, day_token string"
+_BITMAPS_DDL = "site_id bigint, day date, bucket bigint, bitmap binary"
 
 
 def update_user_bitmaps(spark: SparkSession, feed: DataFrame, store: str) -> DataFrame:
-    """Add to a bitmap store every UTC day of ``feed`` it does not hold yet.
-
-    The store keeps a user-code dictionary (``store/codes``, append-only:
-    old codes never change) and one bitmap table token per day
-    (``store/bitmaps``, written once per day with a completion marker). New
-    users of the new days get codes above the stored ones, then those days'
-    per-site bitmaps are written in one job. Days already stored are skipped,
-    so rerunning or overlapping runs change nothing. Returns the stored
-    bitmaps, which merge into exact distinct users over any span of days.
+    """Add the users of ``feed``, the rows that arrived since the last load, to a bitmap store.
+
+    The store keeps a user-code dictionary (``store/codes``, append-only: old
+    codes never change) and the bitmaps of each load (``store/bitmaps``, per
+    site and day). New users get codes above the stored ones. A day may come
+    in several loads, as rows arrive late, and a load may be repeated:
+    bitmaps are merged with OR when read, so every user counts once. Returns
+    the stored bitmaps, which merge into exact distinct users over any span.
     """
     pairs = feed.select("site_id", utc_date("event_ts").alias("day"), "user_id").distinct()
     bitmaps_path, codes_path = f"{store.rstrip('/')}/bitmaps", f"{store.rstrip('/')}/codes"
-    done_days = list(committed_attempts(spark, bitmaps_path))
-    fresh = pairs.where(~F.date_format("day", "yyyy-MM-dd").isin(done_days)) if done_days else pairs
-    codes = read_committed(spark, codes_path, _CODES_DDL)
-    added = agg.extend_dense_codes(codes, fresh, "user_id", "user_code")
-    append_once(added, codes_path, f"codes-{uuid.uuid4().hex}")
-    coded = fresh.join(read_committed(spark, codes_path, _CODES_DDL), "user_id", "left")
-    bitmaps = agg.distinct_bitmap(coded, ["site_id", "day"], "user_code").withColumn(
-        "day_token", F.date_format("day", "yyyy-MM-dd")
-    )
-    append_batches(bitmaps, bitmaps_path, "day_token")
+    load = uuid.uuid4().hex
+    added = agg.extend_dense_codes(read_committed(spark, codes_path, _CODES_DDL), pairs, "user_id", "user_code")
+    append_once(added, codes_path, f"codes-{load}")
+    coded = pairs.join(read_committed(spark, codes_path, _CODES_DDL), "user_id", "left")
+    append_once(agg.distinct_bitmap(coded, ["site_id", "day"], "user_code"), bitmaps_path, f"load-{load}")
     return read_committed(spark, bitmaps_path, _BITMAPS_DDL)
 
 

@@ -1,15 +1,11 @@
-"""Helpers shared by the jobs: written results and size-checked broadcasts."""
+"""Writing the results of jobs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dedupkit.session import new_run_dir
 
-# Largest dimension broadcast to every task; beyond it a shuffle join is used.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def write_result(df: DataFrame, name: str, path: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to ``path`` (default: a fresh folder under the work folder) and read it back.
@@ -23,9 +19,3 @@ def write_result(df: DataFrame, name: str, path: str | None = None, partition_by
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(target).select(*df.columns)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, otherwise ``df`` unchanged."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-

@@ -50,7 +50,7 @@ def latest_event_per_user_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_once_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first event per user and event type in each day of ``ts``."""
-    df = events(spark, data_dir).withColumn("day_start", F.date_trunc("day", F.col("ts")).cast("timestamp_ntz"))
+    df = events(spark, data_dir).withColumn("day_start", F.col("ts").cast("date").cast("timestamp_ntz"))
     return rows.keep_top(df, ["user_id", "event_type", "day_start"], event_oldest())
 
 
@@ -58,7 +58,7 @@ def event_type_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, events whose type differs from the user's previous event."""
     df = events(spark, data_dir)
     order = [F.col("ts").asc_nulls_last(), F.col("event_id").asc()]
-    day = F.date_trunc("day", F.col("ts"))
+    day = F.col("ts").cast("date")
     return rows.drop_repeats(df, ["user_id"], order, ["event_type"], split=day).select(*EVENT_COLUMNS)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from dedupkit.session import new_run_dir
 
@@ -24,13 +24,14 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | str, qu
     Fields absent from a line are NULL and unknown fields are ignored.
     """
     declared = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    with_corrupt = StructType([*declared.fields, StructField(CORRUPT, StringType(), True)])
-    raw = (
-        spark.read.schema(with_corrupt)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .json(path)
-    )
+    # Each line is parsed as the only element of an array: a second record or other text after the first cannot go unseen.
+    wrapped = StructType([StructField("record", ArrayType(declared)), StructField(CORRUPT, StringType())])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    parsed_line = lines.select("value", F.from_json(F.concat(F.lit('{"record":['), "value", F.lit("]}")), wrapped, options).alias("parsed"))
+    record = F.col("parsed.record")
+    good = F.col(f"parsed.{CORRUPT}").isNull() & (F.size(record) == 1) & F.get(record, F.lit(0)).isNotNull()
+    raw = parsed_line.select(F.when(good, F.get(record, F.lit(0))).alias("record"), F.when(F.coalesce(good, F.lit(False)), None).otherwise(F.col("value")).alias(CORRUPT)).select("record.*", CORRUPT)
     # Parsing happens once: the parsed rows are materialized before they are
     # split into good records and quarantined lines.
     parsed_path = new_run_dir(spark, "parsed-landing")

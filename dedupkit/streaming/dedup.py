@@ -7,7 +7,7 @@
 * ``stream_distinct_bitmaps`` / ``stream_distinct_sketches`` keep, per
   event-time window, a mergeable exact bitmap or HLL sketch as state.
 * ``append_log`` is a ``foreachBatch`` sink that stores each micro-batch
-  once under a token built from the micro-batch id, so a micro-batch that
+  once under a token built from the query's and the micro-batch's id, so a micro-batch that
   is replayed after a crash is not stored twice.
 
 Sinks that hold updates (latest rows, bitmaps, sketches, per-batch winners)
@@ -34,10 +34,12 @@ def stream_dedup(sdf: DataFrame, keys: Sequence[str], ts: str | None = None, del
     With ``ts`` and ``delay`` the first copy passes, state of a key expires
     when the watermark passes its event time plus the delay, and rows older
     than the watermark are dropped as late. Without them no row is late and
-    the state of every key is kept.
+    the state of every key is kept. Rows without an event time are never late:
+    the first copy of each of their keys passes, and its state is kept.
     """
     if ts and delay:
-        return sdf.withWatermark(ts, delay).dropDuplicatesWithinWatermark(list(keys))
+        timed = sdf.where(F.col(ts).isNotNull()).withWatermark(ts, delay).dropDuplicatesWithinWatermark(list(keys))
+        return timed.unionByName(sdf.where(F.col(ts).isNull()).dropDuplicates(list(keys)))
     return sdf.dropDuplicates(list(keys))
 
 
@@ -104,15 +106,21 @@ def stream_distinct_count(
 
 
 def append_log(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None, prefix: str = "batch") -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function storing each micro-batch once under ``prefix-<id>``.
+    """A ``foreachBatch`` function storing each micro-batch once.
 
+    Its token names the query, by the id that Spark keeps in the checkpoint,
+    and the micro-batch. A replayed micro-batch is recognised after a restart,
+    and queries with checkpoints of their own can share one store.
     ``prepare`` reduces a micro-batch before it is stored, for example to
     its winners per key.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare else batch
-        append_once(rows, path, f"{prefix}-{batch_id:012d}")
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not query:
+            raise RuntimeError("append_log works as the foreachBatch function of a streaming query")
+        append_once(rows, path, f"{prefix}-{query}-{batch_id:012d}")
 
     return sink
 
