@@ -25,7 +25,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dedupkit.llm.texts import LOWER, hashed_words, map_texts, mix, slices, stored
@@ -85,12 +85,12 @@ def _chunk_keys(signature: str):
     ))
 
 
-def _distance(a: str, b: str):
+def _distance(a: Column, b: Column) -> Column:
     """Number of values in which two signatures differ."""
     lanes = sum(1 << (BITS * v) for v in range(CHUNK_VALUES))
     total = []
     for c in range(CHUNKS):
-        x = F.col(a)[c].bitwiseXOR(F.col(b)[c])
+        x = a[c].bitwiseXOR(b[c])
         for shift in (1, 2, 4, 2):  # the lowest bit of each value becomes the OR of its ten
             x = x.bitwiseOR(F.shiftright(x, shift))
         total.append(F.bit_count(x.bitwiseAND(F.lit(lanes))))
@@ -157,15 +157,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", words: int =
 
     # XOR with a constant puts the nodes in another order, so that each constant gives a key another center.
     orders = [int(x) for x in _ODD[:CENTERS].view(np.int64)]
-    centers = open_keys.groupBy("key").agg(*(F.min(F.col("node").bitwiseXOR(F.lit(x))).bitwiseXOR(F.lit(x)).alias(f"c{i}") for i, x in enumerate(orders)))
     side = near.select("node", "signature")
+    described_keys = stored(open_keys.join(side, "node"), "near-duplicates")
+    ordered = [F.col("node").bitwiseXOR(F.lit(x)) for x in orders]
+    centers = described_keys.groupBy("key").agg(*(F.struct(F.min_by("node", o).alias("b"), F.min_by("signature", o).alias("signature_b")).alias(f"c{i}") for i, o in enumerate(ordered)))
+    close = F.filter(F.array(*(f"c{i}" for i in range(CENTERS))), lambda c: (c["b"] != F.col("node")) & (_distance(F.col("signature"), c["signature_b"]) <= MAX_DISTANCE))
     pairs = (
-        open_keys.join(centers, "key").select(F.col("node").alias("a"), F.explode(F.array_distinct(F.array(*(f"c{i}" for i in range(CENTERS))))).alias("b"))
-        .where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        .join(side.toDF("a", "signature_a"), "a").join(side.toDF("b", "signature_b"), "b")
-        .where(_distance("signature_a", "signature_b") <= MAX_DISTANCE)
+        described_keys.join(centers, "key").select("node", F.explode(F.transform(close, lambda c: c["b"])).alias("b"))
+        .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
     )
-    links = stored(_confirmed(pairs.select("a", "b"), texts, words, percent), "near-duplicates")
+    links = stored(_confirmed(pairs, texts, words, percent), "near-duplicates")
     group = _groups(links)
 
     side = stored(side.join(group, "node", "left").withColumn("component", F.coalesce("component", "node")), "near-duplicates")
@@ -173,7 +174,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", words: int =
     split = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("key")
     apart = stored(placed.join(split, "key"), "near-duplicates")
     one, other = (apart.select(*(F.col(c).alias(f"{c}_{x}") for c in apart.columns)) for x in "ab")
-    close = (F.col("component_a") < F.col("component_b")) & (_distance("signature_a", "signature_b") <= MAX_DISTANCE)
+    close = (F.col("component_a") < F.col("component_b")) & (_distance(F.col("signature_a"), F.col("signature_b")) <= MAX_DISTANCE)
     rest = one.join(other, (F.col("key_a") == F.col("key_b")) & close).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
     more = stored(_confirmed(rest, texts, words, percent), "near-duplicates")
     if more.limit(1).count():
