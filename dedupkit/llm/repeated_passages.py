@@ -36,8 +36,8 @@ from dedupkit.sources.tables import table
 LENGTH = 400
 ANCHOR = 64
 BLOCK_ROWS = 20_000
-#: Most contexts of one anchor that are sorted in one task: about 100 MB.
-MOST_CONTEXTS = 60_000
+#: Most contexts of one anchor that are sorted in one task.
+MOST_CONTEXTS = BLOCK_ROWS
 END = 256  # stands outside a text and equals nothing, not even itself
 _AT_BITS = np.uint64(24)
 
