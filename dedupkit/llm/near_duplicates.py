@@ -16,10 +16,18 @@ Documents with equal sets are one node. Within a key, nodes are first compared
 with a few centers only, which joins a large group of copies without expanding
 its pairs. Nodes that are still in different groups after that are compared
 with each other. Every link is confirmed on the full sets.
+
+Before texts are fetched, a second sketch rules pairs out: bit i tells whether
+an odd number of shingles hash to i. Each shingle that only one of two sets
+holds changes one bit, so the sketches differ in no more bits than the sets
+in shingles. No link is lost by it, and groups of texts that are merely alike
+do not have all their pairs compared in full. Texts of many thousand words
+fill the sketch; for them only the distance of the signatures counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
@@ -36,6 +44,7 @@ CHUNKS, CHUNK_VALUES, BITS = 8, 6, 10
 # Pairs up to this distance are confirmed; one with a similarity of 0.8 lies beyond it once in about 10,000.
 MAX_DISTANCE = 20
 CENTERS = 4
+PARITY_BITS = 10  # 2**10 bits
 _ODD = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -59,44 +68,65 @@ def shingles(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(texts: list[bytes], words: int) -> tuple:
-    """Per text: number of distinct shingles, hash of their set, and the signature, one chunk to a long."""
+    """Per text: number of distinct shingles, hash of their set, the signature, one chunk to a long, and the parity sketch."""
     hashes, offsets = shingles(texts, words)
     n = len(texts)
     size, node = np.zeros(n, np.int64), np.zeros(n, np.uint64)
+    parity = np.zeros((n, 1 << PARITY_BITS), np.uint8)
     for i in range(n):
         if offsets[i] < offsets[i + 1]:
             own = np.unique(hashes[offsets[i] : offsets[i + 1]])
             size[i], node[i] = len(own), mix(own ^ _ODD[0]).sum(dtype=np.uint64)
+            parity[i] = np.bincount((own >> np.uint64(64 - PARITY_BITS)).astype(np.int64), minlength=1 << PARITY_BITS) & 1
     packed = np.zeros((n, CHUNKS), np.uint64)
     full = np.flatnonzero(np.diff(offsets))
     if len(full):
         for k in range(CHUNKS * CHUNK_VALUES):
             low = mix(np.minimum.reduceat(hashes * _ODD[k + 8], offsets[full])) >> np.uint64(64 - BITS)
             packed[full, k // CHUNK_VALUES] |= low << np.uint64(BITS * (k % CHUNK_VALUES))
-    return size, node.view(np.int64), list(packed.view(np.int64))
+    return size, node.view(np.int64), list(packed.view(np.int64)), list(np.packbits(parity, axis=1).view(np.int64))
 
 
-def _chunk_keys(signature: str):
+def _chunk_keys(signature: Column) -> Column:
     """The keys of a signature: each chunk with each of its values left out."""
     every, one = (1 << (BITS * CHUNK_VALUES)) - 1, (1 << BITS) - 1
     return F.array(*(
-        F.xxhash64(F.lit(c * CHUNK_VALUES + v), F.col(signature)[c].bitwiseAND(F.lit(every ^ (one << (BITS * v)))))
+        F.xxhash64(F.lit(c * CHUNK_VALUES + v), signature[c].bitwiseAND(F.lit(every ^ (one << (BITS * v)))))
         for c in range(CHUNKS) for v in range(CHUNK_VALUES)
     ))
 
 
-def _distance(a: Column, b: Column) -> Column:
+def _distance(a: Sequence[Column], b: Sequence[Column]) -> Column:
     """Number of values in which two signatures differ."""
-    lanes = sum(1 << (BITS * v) for v in range(CHUNK_VALUES))
+    high = sum(1 << (BITS * v + BITS - 1) for v in range(CHUNK_VALUES))
+    low = high - sum(1 << (BITS * v) for v in range(CHUNK_VALUES))
     total = []
-    for c in range(CHUNKS):
-        x = a[c].bitwiseXOR(b[c])
-        for shift in (1, 2, 4, 2):  # the lowest bit of each value becomes the OR of its ten
-            x = x.bitwiseOR(F.shiftright(x, shift))
-        total.append(F.bit_count(x.bitwiseAND(F.lit(lanes))))
+    for one, other in zip(a, b):
+        x = one.bitwiseXOR(other)
+        # A value's highest bit is set if it was, or if adding ones to the bits below carries into it.
+        total.append(F.bit_count((x.bitwiseAND(F.lit(low)) + F.lit(low)).bitwiseOR(x).bitwiseAND(F.lit(high))))
     return reduce(add, total)
 
 
+def _parts(sketch: Column) -> list[Column]:
+    """A sketch as plain numbers: set size, chunks of the signature, words of the parity sketch."""
+    return [sketch["n_shingles"], *(sketch["signature"][i] for i in range(CHUNKS)), *(sketch["parity"][i] for i in range((1 << PARITY_BITS) // 64))]
+
+
+def _may_link(a: Sequence[Column], b: Sequence[Column], percent: int) -> Column:
+    """Whether the ``_parts`` of two sketches leave room for a similarity of ``percent``."""
+    split = 1 + CHUNKS
+    differing = reduce(add, (F.bit_count(x.bitwiseXOR(y)) for x, y in zip(a[split:], b[split:])))
+    # Sets with that similarity differ in at most this share of their summed sizes.
+    enough = (100 + percent) * differing <= (100 - percent) * (a[0] + b[0])
+    return enough & (_distance(a[1:split], b[1:split]) <= MAX_DISTANCE)
+
+
+def _spread(df: DataFrame, *by: str) -> DataFrame:
+    """``df`` in as many partitions as the session sets; few bytes may mean many comparisons, so none are merged."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def _sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     found = []
     for a, b in slices(texts):
@@ -145,11 +175,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", words: int =
     """
     keyed = docs.select(F.col(id_col), F.xxhash64(F.col(id_col), F.col("text")).alias("row_key"), "text")
     described = stored(
-        map_texts(keyed, lambda texts: signatures(texts, words), "n_shingles bigint, node bigint, signature array<bigint>", keep=[id_col, "row_key"]),
+        map_texts(keyed, lambda texts: signatures(texts, words), "n_shingles bigint, node bigint, signature array<bigint>, parity array<bigint>", keep=[id_col, "row_key"]),
         "near-duplicates",
     )
-    nodes = described.where("n_shingles > 0").dropDuplicates(["node"]).select("node", "row_key", "signature")
-    keys = nodes.select("node", F.explode(_chunk_keys("signature")).alias("key"))
+    nodes = described.where("n_shingles > 0").dropDuplicates(["node"]).select("node", "row_key", F.struct("n_shingles", "signature", "parity").alias("sketch"))
+    keys = nodes.select("node", F.explode(_chunk_keys(F.col("sketch.signature"))).alias("key"))
     several = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("key")
     open_keys = stored(keys.join(several, "key"), "near-duplicates")
     near = stored(nodes.join(open_keys.select("node").distinct(), "node"), "near-duplicates")
@@ -157,11 +187,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", words: int =
 
     # XOR with a constant puts the nodes in another order, so that each constant gives a key another center.
     orders = [int(x) for x in _ODD[:CENTERS].view(np.int64)]
-    side = near.select("node", "signature")
+    side = near.select("node", "sketch")
     described_keys = stored(open_keys.join(side, "node"), "near-duplicates")
     ordered = [F.col("node").bitwiseXOR(F.lit(x)) for x in orders]
-    centers = described_keys.groupBy("key").agg(*(F.struct(F.min_by("node", o).alias("b"), F.min_by("signature", o).alias("signature_b")).alias(f"c{i}") for i, o in enumerate(ordered)))
-    close = F.filter(F.array(*(f"c{i}" for i in range(CENTERS))), lambda c: (c["b"] != F.col("node")) & (_distance(F.col("signature"), c["signature_b"]) <= MAX_DISTANCE))
+    centers = described_keys.groupBy("key").agg(*(F.struct(F.min_by("node", o).alias("b"), F.min_by("sketch", o).alias("sketch")).alias(f"c{i}") for i, o in enumerate(ordered)))
+    close = F.filter(F.array(*(f"c{i}" for i in range(CENTERS))), lambda c: (c["b"] != F.col("node")) & _may_link(_parts(F.col("sketch")), _parts(c["sketch"]), percent))
     pairs = (
         described_keys.join(centers, "key").select("node", F.explode(F.transform(close, lambda c: c["b"])).alias("b"))
         .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
@@ -173,9 +203,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", words: int =
     placed = open_keys.join(side, "node")
     split = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("key")
     apart = stored(placed.join(split, "key"), "near-duplicates")
-    one, other = (apart.select(*(F.col(c).alias(f"{c}_{x}") for c in apart.columns)) for x in "ab")
-    close = (F.col("component_a") < F.col("component_b")) & (_distance(F.col("signature_a"), F.col("signature_b")) <= MAX_DISTANCE)
-    rest = one.join(other, (F.col("key_a") == F.col("key_b")) & close).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    spread = _spread(apart, "key")
+    # Plain columns, as reading them out of nested ones for every comparison would take most of the time.
+    plain = ["key", "node", "component", *_parts(F.col("sketch"))]
+    one, other = (spread.select(*plain).toDF(*(f"{x}{i}" for i in range(len(plain)))) for x in "ab")
+    a, b = ([F.col(f"{x}{i}") for i in range(len(plain))] for x in "ab")
+    close = (a[2] < b[2]) & _may_link(a[3:], b[3:], percent)
+    rest = one.join(other, (a[0] == b[0]) & close).select(a[1].alias("a"), b[1].alias("b")).distinct()
     more = stored(_confirmed(rest, texts, words, percent), "near-duplicates")
     if more.limit(1).count():
         group = _groups(links.unionByName(more))
