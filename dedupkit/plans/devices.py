@@ -54,15 +54,19 @@ def device_readings_per_quarter_hour(spark: SparkSession, data_dir: str) -> Data
     return first.select("device_id", "bucket_start", "report_id", "status", "battery_pct", "temperature_c")
 
 
-def device_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reports whose status differs from the device's previous report."""
-    df = unique_reports(reports(spark, data_dir))
+def status_changes(df: DataFrame) -> DataFrame:
+    """The reports of ``df`` whose status differs from the device's previous report."""
     changes = rows.drop_repeats(
-        df, ["device_id"], oldest(), ["status"], split=utc_hour_start("reported_ts"), previous_col="previous_status"
+        unique_reports(df), ["device_id"], oldest(), ["status"], split=utc_hour_start("reported_ts"), previous_col="previous_status"
     )
     return changes.select("device_id", "report_id", "reported_ts", "status", "previous_status")
 
 
+def device_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports whose status differs from the device's previous report."""
+    return status_changes(reports(spark, data_dir))
+
+
 def device_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds each device spent in each status, from consecutive reports."""
     df = unique_reports(reports(spark, data_dir))

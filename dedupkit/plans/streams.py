@@ -15,12 +15,8 @@ merge the job uses, so replayed micro-batches never change the answer.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dedupkit.functions.text import normalized_token
 from dedupkit.functions.time import utc_hour_start
@@ -212,41 +208,19 @@ def approx_distinct_users_hourly_result(spark: SparkSession, store: str) -> Data
 # ---------------------------------------------------------------- status changes
 
 
-CHANGE_SCHEMA = "device_id bigint, report_id bigint, reported_ts timestamp, status string, previous_status string"
-_STATE_SCHEMA = "ts_us bigint, seq bigint, report_id bigint, status string"
+_REPORT_LOG = "device_id bigint, report_id bigint, seq bigint, reported_ts timestamp, status string"
 
 
-def _emit_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per device: emit reports whose status differs from the newest report seen before them.
+def run_device_status_changes(spark: SparkSession, source: str, store: str, checkpoint: str, max_files: int | None = None) -> None:
+    """Store the device reports from which status changes are derived when read.
 
-    The state holds the device's newest report. Reports older than it arrive
-    too late to be placed in the sequence and are not emitted; copies of a
-    report already seen are skipped.
+    A late report can add a change or take one back between reports that
+    arrived before it, so no change is final when its micro-batch runs.
     """
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.drop_duplicates("report_id").sort_values(["ts_us", "seq", "report_id"], kind="stable")
-    last = tuple(state.get) if state.exists else None
-    out = []
-    for r in pdf.itertuples(index=False):
-        position = (int(r.ts_us), int(r.seq), int(r.report_id))
-        if last is not None and position <= last[:3]:
-            continue
-        previous = last[3] if last is not None else None
-        if last is None or previous != r.status:
-            out.append((key[0], r.report_id, r.reported_ts, r.status, previous))
-        last = (*position, r.status)
-    if last is not None:
-        state.update(last)
-    yield pd.DataFrame(out, columns=["device_id", "report_id", "reported_ts", "status", "previous_status"])
-
-
-def run_device_status_changes(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None) -> None:
-    """Emit a device's report only when its status differs from the device's previous report."""
-    sdf = read_stream(spark, source, DEVICE_STATUS_DDL, max_files).select(
-        "device_id", "report_id", "seq", "reported_ts", F.unix_micros("reported_ts").alias("ts_us"), "status"
-    )
-    changes = sdf.groupBy("device_id").applyInPandasWithState(
-        _emit_changes, CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    _file_sink(changes, out, checkpoint)
+    sdf = read_stream(spark, source, DEVICE_STATUS_DDL, max_files).select("device_id", "report_id", "seq", "reported_ts", "status")
+    _log_sink(sdf, store, checkpoint)
+
 
+def device_status_changes_result(spark: SparkSession, store: str) -> DataFrame:
+    """Reports whose status differs from the device's previous report, whatever order they arrived in."""
+    return dev.status_changes(read_committed(spark, store, _REPORT_LOG))

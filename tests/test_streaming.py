@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from dedupkit.operators import aggregates as agg
 from dedupkit.operators import rows
+from dedupkit.plans import streams
+from dedupkit.sources.tables import DEVICE_STATUS_DDL
 from dedupkit.streaming import append_log, read_log, run_available, stream_dedup, stream_distinct_bitmaps, stream_distinct_count, stream_latest
 
 SCHEMA = "k string, ts timestamp"
@@ -91,3 +93,16 @@ def test_distinct_count_with_delay_emits_closed_windows_once(spark, source):
     out = run_to_parquet(spark, stream_distinct_count(read(spark, source), "k", "ts", "30 minutes", delay="10 minutes", exact=True))
     got = [(r["window_start"].strftime("%H:%M"), r["distinct_count"]) for r in out.collect()]
     assert got == [("10:00", 2)]
+
+
+def test_late_reports_take_their_place_among_status_changes(spark):
+    """Made-up reports: the second micro-batch holds only reports older than the first one's newest."""
+    base = tempfile.mkdtemp(prefix="stream-changes-")
+    for batch in ([(1, "10:00", "ok"), (4, "10:40", "ok")], [(2, "10:10", "down"), (3, "10:20", "down"), (1, "10:00", "ok")]):
+        reports = spark.createDataFrame([(i, f"2024-01-01 {t}:00", s) for i, t, s in batch], "report_id bigint, ts string, status string")
+        given = {"report_id": F.col("report_id"), "device_id": F.lit(7), "seq": F.col("report_id"), "reported_ts": F.col("ts"), "status": F.col("status")}
+        fields = spark.createDataFrame([], DEVICE_STATUS_DDL).schema
+        reports.select(*(given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields)).coalesce(1).write.mode("append").parquet(f"{base}/in")
+        streams.run_device_status_changes(spark, f"{base}/in", f"{base}/log", f"{base}/ck")
+    changes = streams.device_status_changes_result(spark, f"{base}/log").orderBy("report_id").collect()
+    assert [(r["report_id"], r["status"], r["previous_status"]) for r in changes] == [(1, "ok", None), (2, "down", "ok"), (4, "ok", "down")]
