@@ -128,8 +128,8 @@ def host_templates(pages: DataFrame, url: str = "url", body: str = "html", min_p
 def extract_text(pages: DataFrame, url: str = "url", body: str = "html", keep: list[str] | None = None) -> DataFrame:
     """Append ``text``, the main text of each page: its blocks in order, with an empty line between them.
 
-    A page without main text, or NULL, gets an empty text. If a page marks an
-    article or a main part, only text in there counts. An input column named
+    A page without main text, or NULL, gets an empty text. If an article or a
+    main part holds main text, only text in there counts. An input column named
     ``text`` is replaced.
     """
     joined = pages.withColumn("host of page", host_of(url)).join(host_templates(pages, url, body).withColumnRenamed("host", "host of page"), "host of page", "left")
@@ -143,9 +143,10 @@ def extract_text(pages: DataFrame, url: str = "url", body: str = "html", keep: l
 def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     """What the slots of the template hold, without those that are not main text."""
     _, blocks = read_page(page)
+    own = [(p, t) for p, t, out in blocks if not out and _number("text", p, t) not in template]
     for part in ("/article", "/main", ""):
-        if inside := [b for b in blocks if part in b[0]]:
-            return "\n\n".join(t for p, t, out in inside if not out and _number("text", p, t) not in template)
+        if inside := [t for p, t in own if part in p]:
+            return "\n\n".join(inside)
     return ""
 
 
