@@ -2,17 +2,19 @@
 
 A page is a sequence of tokens: tags, told apart by the tags they stand in,
 and pieces of text. How often a token occurs on each page of a host is its
-occurrence vector. Tokens with equal vectors form a class; those that stand
-exactly once on every page of a host are its template. Classes nest as their
-tags do: a class within a slot of the template repeats there, such as
-paragraphs within an article. What the slots hold is the pages' own content.
+occurrence vector. Tokens with equal vectors form a class. Classes nest as
+their tags do: a text stands in the slot that its element makes. A class on
+enough pages belongs to the template if it fills most of its slot's pages, or
+if it is large, such as a box with a heading and a notice on part of the pages.
+What else the slots hold is the pages' own content.
 
 Of the slots, those for menus, headers, footers, sidebars, notices, adverts,
-forms and comments are left out, which their tags and names tell.
+forms and comments are left out. Their tags and names tell.
 
 Vectors are never built: two sums over hashes of page and count identify
-them, which Spark adds up before shuffling. A template has no more tokens than
-the shortest page of its host.
+them, which Spark adds up before shuffling. Pages without text are no evidence
+and count for no vector, and pages with equal main text count once, so that
+copies of a page do not look like a template.
 """
 
 from __future__ import annotations
@@ -27,7 +29,10 @@ from pyspark.sql import functions as F
 from dedupkit.llm.texts import map_texts, stored
 from dedupkit.sources.tables import table
 
-MIN_PAGES = 10  # different pages that a template is deduced from
+MIN_PAGES = 3  # different pages that a token of a template stands on
+MIN_SHARE = 0.01  # and their share of the host's pages
+#: A class of so many tokens on so many pages, and this share of them, is template though most pages lack it.
+LARGE_CLASS, LARGE_PAGES, LARGE_SHARE = 3, 10, 0.1
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements that never hold main text, and words in class, id or role that say so.
@@ -36,6 +41,8 @@ SKIPPED_NAMES = frozenset(
     "ad ads advert advertisement advertising banner sponsored promo nav navbar navigation menu breadcrumb breadcrumbs header footer sidebar aside "
     "notice cookie cookies consent alert popup modal newsletter subscribe share sharing social related comment comments disqus complementary contentinfo search".split()
 )
+#: Names of articles that accompany the page's text; they count only on a page without other text.
+REMARKS = frozenset("comment comments related teaser promo sponsored".split())
 #: Elements that do not end a block of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -43,9 +50,15 @@ CLOSES_ITSELF = frozenset("p li dt dd tr td th option".split())
 _SPACE = re.compile(r"\s+")
 
 
+def is_skipped_name(name: str) -> bool:
+    return not SKIPPED_NAMES.isdisjoint(re.findall(r"[a-z]+", name))
+
+
 def read_page(page: str) -> tuple[list[str], list[tuple[str, str, bool]]]:
     """The tags of a page as paths, and its blocks of text as (path, text, left out).
 
+    In a path, ``!`` precedes skipped names of an element, and ``?`` follows an
+    article that is a remark. Blocks are left out here only for their tags.
     An unclosed element ends with its parent; a closing tag without an opening
     one is ignored. White space within a block becomes one space.
     """
@@ -79,12 +92,15 @@ def read_page(page: str) -> tuple[list[str], list[tuple[str, str, bool]]]:
             outer = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] not in INLINE), None)
             if outer is not None and stack[outer][0] == name:
                 del stack[outer:]
-        names = {w for found in _NAMES.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(found).lower())}
-        path = f"{stack[-1][1] if stack else ''}/{name}"
-        if name not in INLINE:
+        names = {w for found in _NAMES.findall(m[4]) for w in "".join(found).lower().split()}
+        mark = "?" if name == "article" and names & REMARKS else ""
+        if not mark:
+            mark = "".join(sorted(f"!{n.replace('/', ' ')}" for n in names if is_skipped_name(n)))
+        path = f"{stack[-1][1] if stack else ''}/{name}{mark}"
+        if name not in INLINE or mark:
             paths.append(path)
         if name not in VOID and not m[4].rstrip().endswith("/"):
-            stack.append((name, path, name in SKIPPED and not (name == "header" and "/article" in path) or bool(names & SKIPPED_NAMES)))
+            stack.append((name, path, name in SKIPPED and not (name == "header" and "/article" in path)))
     end_block()
     return paths, blocks
 
@@ -93,17 +109,20 @@ def _number(*parts: str) -> int:
     return xxhash.xxh64_intdigest("\n".join(parts).encode("utf-8", "replace")) - (1 << 63)
 
 
+PAGE = _number("page")
+
+
 def page_tokens(texts: list[bytes]) -> list:
-    """Distinct tokens of each page and how often each occurs."""
-    tokens, counts = [], []
+    """Hash of each page's main text (NULL without), its distinct tokens, the slot each stands in and how often it occurs."""
+    rows = []
     for text in texts:
         paths, blocks = read_page(text.decode("utf-8", "replace"))
-        seen: dict[int, int] = {}
-        for token in [_number("page"), *(_number("tag", p) for p in paths), *(_number("text", p, t) for p, t, _ in blocks)]:
-            seen[token] = seen.get(token, 0) + 1
-        tokens.append(list(seen))
-        counts.append(list(seen.values()))
-    return [tokens, counts]
+        main = choose_text(blocks)
+        seen = {PAGE: [PAGE, 1]}
+        for token, slot in [*((_number("tag", p),) * 2 for p in paths), *((_number("text", p, t), _number("tag", p) if p else PAGE) for p, t, _ in blocks)]:
+            seen.setdefault(token, [slot, 0])[1] += 1
+        rows.append((_number("main", main) if main else None, list(seen), [slot for slot, _ in seen.values()], [n for _, n in seen.values()]))
+    return list(zip(*rows))
 
 
 def host_of(url: str):
@@ -111,18 +130,23 @@ def host_of(url: str):
 
 
 def host_templates(pages: DataFrame, url: str = "url", body: str = "html", min_pages: int = MIN_PAGES) -> DataFrame:
-    """``host`` and ``template``, the tokens that stand once on each of its pages.
+    """``host`` and ``template``, the tokens of its template.
 
-    Equal pages count once. Hosts with fewer than ``min_pages`` different pages
-    have no template.
+    Hosts with fewer than ``min_pages`` pages of different main text have none.
     """
-    key = F.xxhash64(host_of(url), body)
-    tokens = map_texts(pages.select(host_of(url).alias("host"), key.alias("page"), F.col(body).alias("text")), page_tokens, "tokens array<bigint>, counts array<bigint>", keep=["host", "page"])
-    each = tokens.select("host", "page", F.explode(F.arrays_zip("tokens", "counts")).alias("t")).select("host", "page", F.col("t.tokens").alias("token"), F.col("t.counts").alias("n")).distinct()
+    found = map_texts(pages.select(host_of(url).alias("host"), F.col(body).alias("text")), page_tokens, "page bigint, tokens array<bigint>, slots array<bigint>, counts array<bigint>", keep=["host"])
+    once = found.where("page is not null").groupBy("host", "page").agg(F.min(F.struct("tokens", "slots", "counts")).alias("p"))
+    each = once.select("host", "page", F.explode(F.arrays_zip("p.tokens", "p.slots", "p.counts")).alias("t")).select("host", "page", F.col("t.tokens").alias("token"), F.col("t.slots").alias("slot"), F.col("t.counts").alias("n"))
     half = lambda seed: F.sum(F.shiftrightunsigned(F.xxhash64(F.lit(seed), "page", "n"), 32))
-    classes = stored(each.groupBy("host", "token").agg(half(1).alias("v1"), half(2).alias("v2"), F.count("*").alias("pages")), "templates")
-    root = classes.where((F.col("token") == _number("page")) & (F.col("pages") >= min_pages)).drop("token", "pages")
-    return classes.join(root, ["host", "v1", "v2"]).groupBy("host").agg(F.collect_set("token").alias("template"))
+    tokens = each.groupBy("host", "token").agg(half(1).alias("v1"), half(2).alias("v2"), F.count("*").alias("pages"), F.min("slot").alias("slot"))
+    tokens = stored(tokens.where(F.col("pages") >= min_pages), "templates")
+    hosts = tokens.where(F.col("token") == PAGE).select("host", F.col("pages").alias("all_pages"))
+    tokens = tokens.join(hosts, "host").where(F.col("pages") >= MIN_SHARE * F.col("all_pages"))
+    classes = tokens.groupBy("host", "v1", "v2").agg(F.count("*").alias("size"))
+    slots = tokens.select("host", F.col("token").alias("slot"), F.col("pages").alias("slot_pages"))
+    large = (F.col("size") >= LARGE_CLASS) & (F.col("pages") >= F.greatest(F.lit(LARGE_PAGES), LARGE_SHARE * F.col("all_pages")))
+    template = tokens.join(classes, ["host", "v1", "v2"]).join(slots, ["host", "slot"]).where((2 * F.col("pages") > F.col("slot_pages")) | large)
+    return template.groupBy("host").agg(F.collect_set("token").alias("template"))
 
 
 def extract_text(pages: DataFrame, url: str = "url", body: str = "html", keep: list[str] | None = None) -> DataFrame:
@@ -140,14 +164,19 @@ def extract_text(pages: DataFrame, url: str = "url", body: str = "html", keep: l
     return map_texts(joined, extract, "text string", body, pages.columns if keep is None else keep, also=["template"])
 
 
+def choose_text(blocks: list[tuple[str, str, bool]], template: frozenset[int] = frozenset()) -> str:
+    """The blocks that are main text: in an article, else in a main part, else anywhere, and remarks if there is nothing else."""
+    own = [(p, t) for p, t, out in blocks if not out and _number("text", p, t) not in template and "!" not in p]
+    for group in ([b for b in own if "/article?" not in b[0]], own):
+        for part in ("/article", "/main", ""):
+            if inside := [t for p, t in group if part in p]:
+                return "\n\n".join(inside)
+    return ""
+
+
 def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     """What the slots of the template hold, without those that are not main text."""
-    _, blocks = read_page(page)
-    own = [(p, t) for p, t, out in blocks if not out and _number("text", p, t) not in template]
-    for part in ("/article", "/main", ""):
-        if inside := [t for p, t in own if part in p]:
-            return "\n\n".join(inside)
-    return ""
+    return choose_text(read_page(page)[1], template)
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
