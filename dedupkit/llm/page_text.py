@@ -9,7 +9,8 @@ if it is large, such as a box with a heading and a notice on part of the pages.
 What else the slots hold is the pages' own content.
 
 Of the slots, those for menus, headers, footers, sidebars, notices, adverts,
-forms and comments are left out. Their tags and names tell.
+forms and comments are left out. Their tags tell, or their names if the
+template has such a slot; a name on a few pages only is the author's own.
 
 Vectors are never built: two sums over hashes of page and count identify
 them, which Spark adds up before shuffling. Pages without text are no evidence
@@ -35,12 +36,16 @@ MIN_SHARE = 0.01  # and their share of the host's pages
 LARGE_CLASS, LARGE_PAGES, LARGE_SHARE = 3, 10, 0.1
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-#: Elements that never hold main text, and words in class, id or role that say so.
+#: Elements that never hold main text, and words of which a class, id or role consists that says so.
 SKIPPED = frozenset("head nav header footer aside form button iframe menu dialog object".split())
 SKIPPED_NAMES = frozenset(
     "ad ads advert advertisement advertising banner sponsored promo nav navbar navigation menu breadcrumb breadcrumbs header footer sidebar aside "
     "notice cookie cookies consent alert popup modal newsletter subscribe share sharing social related comment comments disqus complementary contentinfo search".split()
 )
+#: Words that may stand beside them, as in "site-header".
+BESIDE = frozenset("site area widget posts articles buttons left right container wrapper list".split())
+#: Elements whose names say nothing about whether they hold main text.
+UNNAMED = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 #: Names of articles that accompany the page's text; they count only on a page without other text.
 REMARKS = frozenset("comment comments related teaser promo sponsored".split())
 #: Elements that do not end a block of text.
@@ -51,7 +56,8 @@ _SPACE = re.compile(r"\s+")
 
 
 def is_skipped_name(name: str) -> bool:
-    return not SKIPPED_NAMES.isdisjoint(re.findall(r"[a-z]+", name))
+    words = set(re.findall(r"[a-z]+", name))
+    return bool(words & SKIPPED_NAMES) and words <= SKIPPED_NAMES | BESIDE
 
 
 def read_page(page: str) -> tuple[list[str], list[tuple[str, str, bool]]]:
@@ -94,7 +100,7 @@ def read_page(page: str) -> tuple[list[str], list[tuple[str, str, bool]]]:
                 del stack[outer:]
         names = {w for found in _NAMES.findall(m[4]) for w in "".join(found).lower().split()}
         mark = "?" if name == "article" and names & REMARKS else ""
-        if not mark:
+        if name not in UNNAMED:
             mark = "".join(sorted(f"!{n.replace('/', ' ')}" for n in names if is_skipped_name(n)))
         path = f"{stack[-1][1] if stack else ''}/{name}{mark}"
         if name not in INLINE or mark:
@@ -166,7 +172,7 @@ def extract_text(pages: DataFrame, url: str = "url", body: str = "html", keep: l
 
 def choose_text(blocks: list[tuple[str, str, bool]], template: frozenset[int] = frozenset()) -> str:
     """The blocks that are main text: in an article, else in a main part, else anywhere, and remarks if there is nothing else."""
-    own = [(p, t) for p, t, out in blocks if not out and _number("text", p, t) not in template and "!" not in p]
+    own = [(p, t) for p, t, out in blocks if not out and _number("text", p, t) not in template and not in_skipped_slot(p, template)]
     for group in ([b for b in own if "/article?" not in b[0]], own):
         for part in ("/article", "/main", ""):
             if inside := [t for p, t in group if part in p]:
@@ -174,6 +180,11 @@ def choose_text(blocks: list[tuple[str, str, bool]], template: frozenset[int] =
     return ""
 
 
+def in_skipped_slot(path: str, template: frozenset[int]) -> bool:
+    """Whether an element around the text has a skipped name and is a slot of the template."""
+    return any(_number("tag", path[: m.end()]) in template for m in re.finditer(r"![^/]*", path))
+
+
 def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     """What the slots of the template hold, without those that are not main text."""
     return choose_text(read_page(page)[1], template)
