@@ -1,9 +1,11 @@
 """Rebuilding conversations from messages that quote one another.
 
 In mail and forum archives a reply often carries what it answers as quoted
-lines, marked with ``>`` once for each level. Quoted passages are hashed after
-normalising, and joined to the messages that first said them. That gives each
-message its parent; following parents gives the conversation. The messages are
+lines, marked with ``>`` once for each level. Replies trim quotes and answer
+between them, so not only whole passages but also their paragraphs, lines and
+sentences are hashed after normalising, and joined to the messages that first
+said them. Of these, the one that said most of the quote is the parent;
+following parents gives the conversation. The messages are
 returned in reply order without the quotes.
 """
 
@@ -11,15 +13,16 @@ from __future__ import annotations
 
 import re
 
-import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dedupkit.llm.texts import SpanHashes, map_texts, stored
+from dedupkit.llm.texts import LOWER, map_texts, stored
 from dedupkit.operators.graph import follow_pointers
 
 _QUOTED = re.compile(rb"^((?:[ \t]*>)+)[ \t]?", re.M)
-_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+_PARAGRAPH = re.compile(rb"\n[ \t\r]*\n")
+_SENTENCE = re.compile(rb"(?<=[.!?])\s+")
 
 
 def split_quotes(text: bytes) -> tuple[bytes, list[tuple[int, bytes]]]:
@@ -46,42 +49,71 @@ def split_quotes(text: bytes) -> tuple[bytes, list[tuple[int, bytes]]]:
     return b"\n".join(own).strip(), [(level, b"\n".join(lines)) for level, lines in passages]
 
 
-def passage_hash(text: bytes) -> int | None:
-    """Hash of the words in lower case; None without words."""
-    words = b" ".join(text.translate(_LOWER).split())
-    return int(SpanHashes(np.frombuffer(words, np.uint8))([0], [len(words)]).view(np.int64)[0]) if words else None
+def text_parts(text: bytes) -> list[tuple[int, int, int]]:
+    """Parts of a text as (kind, hash of the words in lower case, number of words).
+
+    The kinds are the whole text, paragraphs, lines, sentences and, without
+    words of their own, pairs of neighbouring lines, which tell apart messages
+    that share single lines.
+    """
+    lines = text.split(b"\n")
+    paragraphs = _PARAGRAPH.split(text)
+    kinds = [[text], paragraphs, lines, [s for p in paragraphs for s in _SENTENCE.split(p)], map(b" ".join, zip(lines, lines[1:]))]
+    parts = []
+    for kind, pieces in enumerate(kinds):
+        for piece in pieces:
+            if words := piece.translate(LOWER).split():
+                parts.append((kind, xxhash.xxh64_intdigest(b" ".join(words)) - (1 << 63), len(words) if kind < 4 else 0))
+    return parts
 
 
 def _describe(texts: list[bytes]) -> list:
     rows = []
     for text in texts:
         own, quoted = split_quotes(text)
-        hashed = [(level, passage_hash(passage)) for level, passage in quoted]
-        known = [(level, h) for level, h in hashed if h is not None]
-        rows.append((own.decode("utf-8", "replace"), passage_hash(own), [level for level, _ in known], [h for _, h in known]))
+        asked = [(level, *part) for level, passage in quoted for part in text_parts(passage)]
+        rows.append((own.decode("utf-8", "replace"), list({h for _, h, _ in text_parts(own)}), *([a[i] for a in asked] for i in range(4))))
     return list(zip(*rows))
 
 
+def _coverage(_: list[bytes], said: list, levels: list, kinds: list, quotes: list, words: list) -> list:
+    """How well each message covers a quote; lower is better: whether it is less than half, the level, and minus the words."""
+    rows = []
+    for known, *asked in zip(map(set, said), levels, kinds, quotes, words):
+        total: dict[int, int] = {}
+        covered: dict[tuple[int, int], int] = {}
+        for level, kind, quote, n in zip(*asked):
+            if kind == 0:
+                total[level] = total.get(level, 0) + n
+            if quote in known:
+                covered[level, kind] = covered.get((level, kind), 0) + n
+        rows.append(min((int(2 * n < total[level]), level, -n) for (level, _), n in covered.items()))
+    return list(zip(*rows)) or [[], [], []]
+
+
 def reply_order(messages: DataFrame, id_col: str = "message_id", text: str = "text", scope: list[str] | None = None) -> DataFrame:
     """Messages without quotes, linked to what they answer.
 
     Ids are longs that grow with time and are not NULL. Returns one row for each id: the columns of
     ``scope``, the id, ``parent_id`` (NULL for a first message),
     ``thread_id`` (the id of the first message), ``depth`` and the text without
-    quoted lines. The parent is the earliest message within the same scope
-    (such as a mailing list) that said the least deeply quoted passage that
-    can be found. Rows that repeat an id count once. NULL texts are empty.
+    quoted lines. The parent is the message within the same scope (such as a
+    mailing list) that said most of the least deeply quoted text that can be
+    found, and the earliest of several. Levels of which a message said at least
+    half go first. Rows that repeat an id count once. NULL texts are empty.
     """
     scope = scope or []
+    asked = ["levels", "kinds", "quotes", "words"]
     parsed = stored(
-        map_texts(messages.dropDuplicates([id_col]), _describe, "own string, said bigint, levels array<int>, quotes array<bigint>", text, [*scope, id_col]), "quotations"
-    )
-    first = parsed.where("said is not null").groupBy(*scope, F.col("said").alias("quote")).agg(F.min(id_col).alias("parent_id"))
-    asked = parsed.select(*scope, id_col, F.explode(F.arrays_zip("levels", "quotes")).alias("q")).select(*scope, id_col, F.col("q.levels").alias("level"), F.col("q.quotes").alias("quote"))
-    parents = (
-        asked.join(first, [*scope, "quote"]).where(F.col("parent_id") < F.col(id_col))
-        .groupBy(id_col).agg(F.min(F.struct("level", "parent_id")).alias("best")).select(id_col, "best.parent_id")
+        map_texts(messages.dropDuplicates([id_col]), _describe, "own string, said array<bigint>, levels array<int>, kinds array<int>, quotes array<bigint>, words array<int>", text, [*scope, id_col]),
+        "quotations",
     )
+    first = parsed.select(*scope, id_col, F.explode("said").alias("quote")).groupBy(*scope, "quote").agg(F.min(id_col).alias("parent_id"))
+    quoting = parsed.where(F.size("quotes") > 0)
+    found = quoting.select(*scope, id_col, F.explode("quotes").alias("quote")).join(first, [*scope, "quote"]).where(F.col("parent_id") < F.col(id_col)).select(id_col, "parent_id").distinct()
+    compared = found.join(quoting.select(id_col, *asked), id_col).join(parsed.select(F.col(id_col).alias("parent_id"), "said"), "parent_id")
+    covered = map_texts(compared.withColumn("nothing", F.lit("")), _coverage, "weak int, level int, rest int", "nothing", [id_col, "parent_id"], also=["said", *asked])
+    parents = covered.groupBy(id_col).agg(F.min(F.struct("weak", "level", "rest", "parent_id")).alias("best")).select(id_col, "best.parent_id")
     parents = stored(parents, "quotations")
     threads = follow_pointers(parents, id_col, "parent_id").select(id_col, F.col("survivor").alias("first_id"), "hops")
     return parsed.join(parents, id_col, "left").join(threads, id_col, "left").select(
