@@ -28,8 +28,10 @@ WEAK = {
     "random": r"(?<![A-Za-z0-9+/_-])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}",
     "endpoint": r"""(?i:https?|ftp|jdbc:[a-z]+|mongodb|redis|postgres|amqp)://[^\x00-\x20"'<>]+""",
 }
-#: Kinds that a weak part needs nearby; a strong kind completes it too.
-COMPLEMENTS = {"account": ["random"], "random": ["account", "endpoint", "access"], "endpoint": ["random"]}
+#: Kinds of which a weak part needs one nearby: what is secret for accounts and endpoints, and who or where for a secret.
+COMPLEMENTS = {
+    "account": ["random", "assign", "hex"], "random": ["account", "endpoint", "access"], "endpoint": ["random", "assign", "hex", "access"],
+}
 SCOPE = 200
 MIN_ASSIGNED = 6
 _SPAN = "array<struct<start:int,rank:int,stop:int,kind:string>>"
