@@ -32,7 +32,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a passage of the benchmark."""
-    return mark_contamination(docs, table(spark, data_dir, "benchmark")).where("n_hit = 0").select(*docs.columns)
+    return without_passages(docs, table(spark, data_dir, "benchmark"))
+
+
+def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The documents without ``window`` consecutive words of a benchmark text.
+
+    A shorter text, such as an answer of one word, also stands in documents
+    that never saw the benchmark. It counts only together with another text.
+    """
+    words = F.trim(F.regexp_replace(F.lower("text"), r"[\x00-\x7F&&[^a-z0-9]]+", " "))
+    kind = F.when(F.size(F.split(words, " ")) >= window, "long ").otherwise("short ")
+    items = benchmark.select(F.concat(kind, F.sha2(words, 256)).alias("item_id"), "text").where(F.col("text").isNotNull())
+    marked = mark_contamination(docs, items, window)
+    found = F.exists("item_ids", lambda i: i.startswith("long ")) | (F.size("item_ids") > 1)
+    return marked.where(~found).select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
