@@ -32,7 +32,7 @@ from dedupkit.llm.texts import mix, stored
 from dedupkit.sources.tables import table
 
 LONGEST = 4
-SLICE_WORDS = 1 << 22
+SLICE_WORDS = 1 << 20
 RANGE_COUNTERS = 1 << 19
 ROUND_KEYS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 #: Capital letters become small ones, ends of pieces a full stop, tabs a space.
