@@ -7,7 +7,8 @@ quotient, say where in the filter a counter belongs, and all other bits, the
 remainder, are stored. Nothing is rounded off, so the filter is a compact and
 exact table of counts, from which the phrases can be read back.
 
-Each slice of the corpus fills a filter of its own. Filters are cut into
+Each slice of the corpus fills filters of its own, one for phrases of two words
+and one for longer ones. Filters are cut into
 ranges of quotients, and the sorted parts of one range are merged in one task.
 The permutation makes the ranges equally large, whatever phrases are common.
 
@@ -32,13 +33,12 @@ from dedupkit.llm.texts import mix, stored
 from dedupkit.sources.tables import table
 
 LONGEST = 4
-SLICE_WORDS = 1 << 20
+SLICE_WORDS = 1 << 21
 RANGE_COUNTERS = 1 << 19
 ROUND_KEYS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 #: Capital letters become small ones, ends of pieces a full stop, tabs a space.
 PIECES = bytes(46 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 CHUNK = 1 << 20
-SLICE_TYPE = pa.struct([("lang", pa.string()), ("word", pa.binary()), ("times", pa.int64())])
 
 
 def _tokens(text: bytes) -> Iterator[list[bytes]]:
@@ -57,14 +57,16 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def packed() -> pa.RecordBatch:
         codes = np.concatenate(held)
-        times = np.bincount(codes, minlength=1)
-        words = [(lang, word, int(times[code])) for lang, own in known.items() for word, code in own.items() if code]
-        # A dictionary keeps the order of insertion; codes are shared between languages.
-        words.sort(key=lambda w: known[w[0]][w[1]])
+        own = [(lang, pa.array(codes_of, pa.binary()), np.fromiter(codes_of.values(), np.int64)) for lang, codes_of in known.items()]
+        code = np.concatenate([c for _, _, c in own])
+        langs = pa.concat_arrays([pa.repeat(pa.scalar(lang, pa.string()), len(c)) for lang, _, c in own])
+        words = pa.StructArray.from_arrays(
+            [pa.array(code), langs, pa.concat_arrays([w for _, w, _ in own]), pa.array(np.bincount(codes, minlength=code.max() + 1)[code])],
+            names=["code", "lang", "word", "times"],
+        ).filter(pa.array(code > 0))
         data = pa.compress(codes.astype(np.uint32).tobytes(), codec="zstd", asbytes=True)
         return pa.RecordBatch.from_arrays(
-            [pa.array([(part << 32) + number]), pa.array([len(codes)]), pa.array([data], pa.binary()),
-             pa.array([[{"lang": a, "word": b, "times": c} for a, b, c in words]], pa.list_(SLICE_TYPE))],
+            [pa.array([(part << 32) + number]), pa.array([len(codes)]), pa.array([data], pa.binary()), pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)],
             names=["slice", "size", "codes", "words"],
         )
 
@@ -142,12 +144,18 @@ def from_filter(part: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (quotient << np.uint64(part["rest"])) | _numbers(part["upper"]), _numbers(part["lower"]), _numbers(part["times"])
 
 
-FILTER = "range int, rest int, runs binary, upper binary, lower binary, times binary"
+FILTER = "half int, range int, rest int, runs binary, upper binary, lower binary, times binary"
 
 
 def _fill_filter(word_bits: int, range_bits: int):
-    """The filter of a slice, one row per range, from its texts and the numbers of its frequent words."""
-    half, names = 2 * word_bits, [f.split()[0] for f in FILTER.split(", ")]
+    """The filters of a slice, one row per range, from its texts and the numbers of its frequent words."""
+    names = [f.split()[0] for f in FILTER.split(", ")]
+
+    def split(high: np.ndarray, low: np.ndarray, half: int) -> list[dict]:
+        high, low, times = counted(*permuted(high, low, half))
+        edges = np.searchsorted(high, np.arange(1, 1 << range_bits, dtype=np.uint64) << np.uint64(half - range_bits))
+        cuts = zip([0, *edges], [*edges, len(high)])
+        return [{"half": half, "range": i, **to_filter(high[a:b], low[a:b], times[a:b], half - range_bits)} for i, (a, b) in enumerate(cuts) if a < b]
 
     def fill(texts: pa.Table, numbers: pa.Table) -> pa.Table:
         parts = []
@@ -159,19 +167,17 @@ def _fill_filter(word_bits: int, range_bits: int):
             codes = np.frombuffer(pa.decompress(data, 4 * size, codec="zstd"), np.uint32)
             # Rare words end a piece, as no frequent phrase has one.
             words = np.append(np.where(codes < len(number), number[np.minimum(codes, len(number) - 1)], np.uint64(0)), np.zeros(LONGEST, np.uint64))
-            shift, none, highs, lows = np.uint64(word_bits), np.zeros(1, np.uint64), [], []
+            shift = np.uint64(word_bits)
             at = np.flatnonzero((words[:-1] > 0) & (words[1:] > 0))
-            for n in range(2, LONGEST + 1):
-                highs.append((words[at] << shift) | words[at + 1])
-                lows.append((words[at + 2] << shift if n > 2 else none.repeat(len(at))) | (words[at + 3] if n > 3 else none))
-                at = at[words[at + n] > 0]
-            high, low, times = counted(*permuted(np.concatenate(highs), np.concatenate(lows), half))
-            bits = half - range_bits
-            edges = np.searchsorted(high, np.arange(1, 1 << range_bits, dtype=np.uint64) << np.uint64(bits))
-            for i, (a, b) in enumerate(zip([0, *edges], [*edges, len(high)])):
-                if a < b:
-                    parts.append({"range": i, **to_filter(high[a:b], low[a:b], times[a:b], bits)})
-        types = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
+            parts += split(words[at], words[at + 1], word_bits)
+            at = at[words[at + 2] > 0]
+            # A phrase of three words has 0 as its fourth, as a piece ends there or it is left out.
+            highs, lows = [(words[at] << shift) | words[at + 1]], [words[at + 2] << shift]
+            at = at[words[at + 3] > 0]
+            highs.append((words[at] << shift) | words[at + 1])
+            lows.append((words[at + 2] << shift) | words[at + 3])
+            parts += split(np.concatenate(highs), np.concatenate(lows), 2 * word_bits)
+        types = [*[pa.int32()] * 3, *[pa.binary()] * 4]
         return pa.table([pa.array([p[n] for p in parts], t) for n, t in zip(names, types)], names=names)
 
     return fill
@@ -179,16 +185,16 @@ def _fill_filter(word_bits: int, range_bits: int):
 
 def _merge_filters(word_bits: int, range_bits: int, least: int):
     """Add up the filters of one range and read back the phrases that occur ``least`` times."""
-    half, one = 2 * word_bits, np.uint64((1 << word_bits) - 1)
+    shift, one = np.uint64(word_bits), np.uint64((1 << word_bits) - 1)
 
     def merge(rows: pa.Table) -> pa.Table:
         parts = [from_filter(r) for r in rows.to_pylist()]
         high, low, times = counted(*(np.concatenate(x) for x in zip(*parts)))
         often = times >= least
+        half = rows["half"][0].as_py()
         top = np.uint64(rows["range"][0].as_py()) << np.uint64(half - range_bits)
         high, low = restored(high[often] | top, low[often], half)
-        shift = np.uint64(word_bits)
-        words = np.stack([high >> shift, high & one, low >> shift, low & one], 1)
+        words = np.stack([high, low] if half == word_bits else [high >> shift, high & one, low >> shift, low & one], 1)
         ends = np.concatenate(([0], np.cumsum((words > 0).sum(1))))
         numbers = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[words > 0].view(np.int64)))
         return pa.table([numbers, pa.array(times[often].view(np.int64))], names=["words", "f"])
@@ -218,9 +224,9 @@ def phrase_counts(docs: DataFrame, text: str = "text", group: str = "lang", leas
     ``lang`` with the number ``n`` of all its words.
     """
     source = docs.select(F.coalesce(F.col(group).cast("string"), F.lit("und")).alias("lang"), F.col(text).cast("string").cast("binary"))
-    layout = "slice bigint, size bigint, codes binary, words array<struct<lang: string, word: binary, times: bigint>>"
+    layout = "slice bigint, size bigint, codes binary, words array<struct<code: bigint, lang: string, word: binary, times: bigint>>"
     slices = stored(source.mapInArrow(_slices, layout), "phrases")
-    used = slices.select("slice", F.posexplode("words").alias("at", "w")).select("slice", (F.col("at") + 1).alias("code"), "w.*")
+    used = slices.select("slice", F.explode("words").alias("w")).select("slice", "w.*")
     totals = stored(used.groupBy("lang", "word").agg(F.sum("times").alias("f")), "phrases")
     frequent, most = _numbered(totals.where(F.col("f") >= least))
     frequent = stored(frequent, "phrases")
@@ -230,10 +236,10 @@ def phrase_counts(docs: DataFrame, text: str = "text", group: str = "lang", leas
         raise ValueError("more than two thousand million frequent words")
     occurrences = frequent.agg(F.sum("f")).first()[0] or 0
     # Every occurrence starts at most three phrases of two words or more.
-    range_bits = min((3 * occurrences // RANGE_COUNTERS).bit_length(), 2 * word_bits)
+    range_bits = min((3 * occurrences // RANGE_COUNTERS).bit_length(), word_bits)
     numbers = used.join(frequent, ["lang", "word"]).select(F.col("slice").alias("of"), "code", "number")
     filters = slices.select("slice", "size", "codes").groupBy("slice").cogroup(numbers.groupBy("of")).applyInArrow(_fill_filter(word_bits, range_bits), FILTER)
-    phrases = filters.groupBy("range").applyInArrow(_merge_filters(word_bits, range_bits, least), "words array<bigint>, f bigint")
+    phrases = filters.groupBy("half", "range").applyInArrow(_merge_filters(word_bits, range_bits, least), "words array<bigint>, f bigint")
     counts = stored(phrases.unionByName(frequent.select(F.array("number").alias("words"), "f")), "phrases")
     return counts, frequent.select("lang", "word", "number"), totals.groupBy("lang").agg(F.sum("f").alias("n"))
 
