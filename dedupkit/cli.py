@@ -20,10 +20,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from dedupkit.plans import accounts, actions, counters, devices, shared, streams
+from dedupkit.plans import accounts, actions, activity, counters, devices, shared, streams
 from dedupkit.session import build_session
 
-MODULES = (shared, actions, accounts, devices, counters)
+MODULES = (shared, actions, accounts, activity, devices, counters)
 
 
 def jobs() -> dict:

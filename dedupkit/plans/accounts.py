@@ -10,10 +10,11 @@ is stored, so an older version arriving late cannot revive an account.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dedupkit.functions.text import normalized_email, phone_key, strip_edges
+from dedupkit.functions.time import utc_bucket_start
 from dedupkit.operators import graph, joins, rows
 from dedupkit.plans.common import write_result
 from dedupkit.sources.tables import table
@@ -31,6 +32,9 @@ CONFLICT_FIELDS = [*CHANGE_FIELDS, "merged_into"]
 # Versions per bucket when an account's history is split over several tasks.
 VERSION_BUCKET = 1024
 
+# Seconds of history per bucket where it is read in order of time.
+HISTORY_BUCKET = 86_400
+
 # The point in time of the as-of report.
 AS_OF = "2026-03-20T00:00:00Z"
 
@@ -201,6 +205,48 @@ def coalesce_account_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- history
+
+
+def changes_in_force(changes: DataFrame) -> DataFrame:
+    """The changes that were at some time the newest of their account.
+
+    Looking back from any instant, the newest change is the one with the
+    highest version. A change that arrives under a lower version than an
+    earlier one never takes effect.
+    """
+    ranked = changes.withColumn("rank", F.struct("version", "updated_ts", "change_id"))
+    # Of changes made at the same instant only the newest can count.
+    latest = ranked.groupBy("account_id", "updated_ts").agg(F.max("rank").alias("rank"))
+    day = utc_bucket_start("updated_ts", HISTORY_BUCKET)
+    days = latest.groupBy("account_id", day.alias("day")).agg(F.max("rank").alias("best"))
+    before = days.withColumn("best before", F.max("best").over(Window.partitionBy("account_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)))
+    so_far = Window.partitionBy("account_id", "day").orderBy("updated_ts").rowsBetween(Window.unboundedPreceding, 0)
+    effective = (
+        latest.withColumn("day", day).withColumn("best so far", F.max("rank").over(so_far)).join(before.drop("best"), ["account_id", "day"])
+        .where((F.col("rank") == F.col("best so far")) & (F.col("best before").isNull() | (F.col("rank") > F.col("best before"))))
+    )
+    return ranked.drop("rank").join(effective.select("rank.change_id"), "change_id", "left_semi")
+
+
+def account_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the history of every account: one row per period in which its record stayed the same.
+
+    Periods follow one another without gaps; the last has no end. Deleted
+    accounts keep theirs. On a change both in the snapshot and in the feed the
+    feed's row counts.
+    """
+    cols = ["account_id", "change_id", "version", "updated_ts", *CHANGE_FIELDS]
+    stored = snapshot(spark, data_dir).select(*cols, F.lit(0).alias("__from_feed"))
+    feed = versions(spark, data_dir).select(*cols, F.lit(1).alias("__from_feed"))
+    changes = rows.keep_top(stored.unionByName(feed), ["change_id"], [F.col("__from_feed").desc()]).drop("__from_feed")
+    by_time, day = [F.col("updated_ts")], utc_bucket_start("updated_ts", HISTORY_BUCKET)
+    effective = write_result(changes_in_force(changes), "account_changes_in_force")
+    periods = rows.drop_repeats(effective, ["account_id"], by_time, CHANGE_FIELDS, split=day)
+    ended = rows.with_neighbor(periods, ["account_id"], by_time, F.col("updated_ts"), "valid_to", split=day, direction="next")
+    return write_result(ended.select("account_id", F.col("updated_ts").alias("valid_from"), "valid_to", *CHANGE_FIELDS), "account_history", out)
+
+
 # ---------------------------------------------------------------- identity
 
 
