@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dedupkit.functions.text import normalized_email, phone_key, strip_edges
 from dedupkit.functions.time import utc_bucket_start
+from dedupkit.operators import aggregates as agg
 from dedupkit.operators import graph, joins, rows
 from dedupkit.plans.common import write_result
 from dedupkit.sources.tables import table
@@ -267,18 +268,15 @@ def duplicate_email_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def contact_keys() -> list[F.Column]:
+    """What links an account to others of the same person: its normalized email and phone."""
+    return [F.concat(F.lit("e:"), normalized_email("email")), F.concat(F.lit("p:"), phone_key("phone"))]
+
+
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live accounts clustered by shared normalized email or phone, transitively."""
     live = current_accounts(spark, data_dir).select("account_id", "email", "phone")
-    links = live.select(
-        "account_id",
-        F.explode(
-            F.array(
-                F.concat(F.lit("e:"), normalized_email("email")),
-                F.concat(F.lit("p:"), phone_key("phone")),
-            )
-        ).alias("attr"),
-    )
+    links = live.select("account_id", F.explode(F.array(*contact_keys())).alias("attr"))
     # Accounts without a usable email or phone stay as their own cluster.
     components = graph.connected_components(links, "account_id", "attr")
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
@@ -289,6 +287,28 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_people_records(spark: SparkSession, data_dir: str, map_out: str | None = None) -> DataFrame:
+    """One best-known record per person, over all live accounts that belong together.
+
+    Accounts link by email or phone, or when one was merged into the other.
+    Each field comes from the newest account that has it. The map from
+    ``account_id`` to ``person_id`` is written to ``map_out`` (a fresh folder by
+    default).
+    """
+    state = upsert_account_snapshot(spark, data_dir)
+    live = state.where(~F.coalesce("is_deleted", F.lit(False)))
+    own = live.select("account_id", F.explode(F.array(*contact_keys(), F.concat(F.lit("a:"), "account_id"))).alias("attr"))
+    # A merge links two accounts only while both are live.
+    merged = live.select("account_id", F.col("merged_into").alias("into")).join(live.select(F.col("account_id").alias("into")), "into", "left_semi")
+    links = own.unionByName(merged.select("account_id", F.concat(F.lit("a:"), "into").alias("attr")))
+    people = write_result(graph.connected_components(links, "account_id", "attr").withColumnRenamed("component", "person_id"), "people", map_out)
+    members = live.join(people, "account_id")
+    newest_account = [F.col("updated_ts"), F.col("change_id"), F.col("account_id")]
+    known = agg.coalesce_duplicates(members, ["person_id"], newest_account, PROFILE_FIELDS[:-1])
+    totals = members.groupBy("person_id").agg(F.count("*").alias("accounts"), F.sum("balance").cast("decimal(38,2)").alias("balance"))
+    return known.join(totals, "person_id").select("person_id", "accounts", *PROFILE_FIELDS)
+
+
 def merge_pointers(spark: SparkSession, data_dir: str) -> DataFrame:
     """``account_id -> merged_into`` of the newest row of every account, self-merges ignored."""
     newest = newest_versions(versions(spark, data_dir))

@@ -14,6 +14,7 @@ Every job takes ``(spark, data_dir)`` where ``data_dir`` holds
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from dedupkit.operators import aggregates as agg
 from dedupkit.operators import batches, joins, rows, sets
 from dedupkit.plans.common import write_result
 from dedupkit.session import new_run_dir
+from dedupkit.sources import loads
 from dedupkit.sources.batches import append_batches, append_once, read_committed
 from dedupkit.sources.tables import USER_ACTIONS_DDL, table
 
@@ -95,6 +97,27 @@ def append_new_actions(spark: SparkSession, data_dir: str, cutoff: str = INCREME
     return fresh
 
 
+def load_actions(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Load the feed into the table at ``path``, one arrival day after the other, and return the load log.
+
+    Days loaded before are skipped, so running it again only adds what is new.
+    """
+    feed = actions(spark, data_dir)
+    days = [r["day"] for r in feed.select(utc_date("received_ts").alias("day")).distinct().orderBy("day").collect()]
+    for day in days:
+        start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+        begin, end = (F.timestamp_micros(F.lit(int((start + dt.timedelta(days=d)).timestamp()) * 1_000_000)) for d in (0, 1))
+        loads.load_new(feed.where((F.col("received_ts") >= begin) & (F.col("received_ts") < end)), path, day.isoformat(), ["action_id"], earliest_received())
+    return loads.load_log(spark, path).select(
+        F.to_date("load").alias("load_day"), "received_rows", F.col("new_keys").alias("new_actions"), F.col("known_keys").alias("known_actions")
+    )
+
+
+def load_actions_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a new deduplicated action table day by day and return its load log."""
+    return load_actions(spark, data_dir, new_run_dir(spark, "loaded_actions"))
+
+
 # ---------------------------------------------------------------- repeated rows
 
 
@@ -395,16 +418,20 @@ def quarantine_unloadable_rows(spark: SparkSession, data_dir: str, out: str | No
     return write_result(unloadable_rows(spark, data_dir), "quarantined_actions", out)
 
 
+def failed_check(known_site: F.Column) -> F.Column:
+    """The first check that a row of the feed fails, NULL if none."""
+    return (
+        F.when(~known_site, "unknown_site")
+        .when(~normalized_token("action").isin(*ACTION_TYPES), "unknown_action")
+        .when(F.col("amount") < 0, "negative_amount")
+    )
+
+
 def failing_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows failing the site, action-name or amount checks, with the first failed check."""
     sites = table(spark, data_dir, "sites").select("site_id", F.lit(True).alias("known_site"))
     joined = actions(spark, data_dir).join(sites, "site_id", "left")
-    reason = (
-        F.when(F.col("known_site").isNull(), "unknown_site")
-        .when(~normalized_token("action").isin(*ACTION_TYPES), "unknown_action")
-        .when(F.col("amount") < 0, "negative_amount")
-    )
-    return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*ACTION_COLUMNS, "reason")
+    return joined.withColumn("reason", failed_check(F.col("known_site").isNotNull())).where(F.col("reason").isNotNull()).select(*ACTION_COLUMNS, "reason")
 
 
 def validate_actions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -412,6 +439,57 @@ def validate_actions(spark: SparkSession, data_dir: str, out: str | None = None)
     return write_result(failing_actions(spark, data_dir), "invalid_actions", out)
 
 
+def row_checksum() -> F.Column:
+    """The CRC-32 of a row's content as the producers of manifests compute it."""
+    fields = ["action_id", "user_id", "site_id", "action", F.unix_micros("event_ts"), F.col("amount").cast("decimal(12,2)"), "currency", "page_url"]
+    return F.crc32(F.concat_ws("|", *(F.coalesce((F.col(f) if isinstance(f, str) else f).cast("string"), F.lit("")) for f in fields)))
+
+
+def reconcile_batch_contents(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Compare every batch with its producer's manifest, and set aside the rows of batches that differ.
+
+    Checksums are added up, so the order of rows does not matter. The rows of
+    batches with lost, added or altered rows go to ``quarantine`` (a fresh
+    folder by default), each with its batch's result as ``reason``.
+    """
+    feed = actions(spark, data_dir)
+    received = feed.groupBy("batch_id").agg(F.count("*").alias("received_rows"), F.sum(row_checksum()).alias("received_crc"))
+    manifests = rows.keep_top(table(spark, data_dir, "batch_manifests"), ["batch_id"], [F.col("issued_ts").desc(), F.col("manifest_id").desc()])
+    both = received.join(manifests.select("batch_id", "manifest_id", "sent_rows", F.col("crc_total").alias("sent_crc")), "batch_id", "full")
+    result = (
+        F.when(F.col("manifest_id").isNull(), "no_manifest").when(F.col("received_rows").isNull(), "not_received")
+        .when(F.col("received_rows") != F.col("sent_rows"), "rows_differ").when(F.col("sent_crc").isNull(), "unchecked")
+        .when(F.col("received_crc") != F.col("sent_crc"), "content_differs").otherwise("ok")
+    )
+    count = F.coalesce("received_rows", F.lit(0).cast("bigint")).alias("received_rows")
+    checked = write_result(both.select("batch_id", "sent_rows", count, "sent_crc", "received_crc", result.alias("result")), "reconciled_batches")
+    differing = checked.where(F.col("result").isin("rows_differ", "content_differs")).select("batch_id", F.col("result").alias("reason"))
+    write_result(feed.join(differing, "batch_id").select(*ACTION_COLUMNS, "reason"), "differing_batches", quarantine)
+    return checked
+
+
+def site_daily_report(spark: SparkSession, data_dir: str, out: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Write the daily figures of each site, in days of its own time zone, from valid rows of committed batches.
+
+    Rows that do not count go to ``quarantine`` (a fresh folder by default), each with the reason.
+    """
+    sites = table(spark, data_dir, "sites").select("site_id", "domain", "tz")
+    checked = (
+        actions(spark, data_dir).join(loadable_batches(spark, data_dir).withColumn("committed", F.lit(True)), "batch_id", "left").join(sites, "site_id", "left")
+        .withColumn("reason", F.when(F.col("committed").isNull(), "uncommitted_batch").otherwise(failed_check(F.col("tz").isNotNull())))
+    )
+    write_result(checked.where(F.col("reason").isNotNull()).select(*ACTION_COLUMNS, "reason"), "rejected_actions", quarantine)
+    # Shifted by the zone's offset at that instant, the UTC date is the local one.
+    day = utc_date(F.from_utc_timestamp("event_ts", F.col("tz"))).alias("day")
+    bought = normalized_token("action") == "purchase"
+    counted = checked.where(F.col("reason").isNull()).select("site_id", day, "domain", "action_id", "user_id", bought.alias("bought")).distinct()
+    report = counted.groupBy("site_id", "day", "domain").agg(
+        F.count_distinct("action_id").alias("actions"), F.count_distinct("user_id").alias("users"),
+        F.count_distinct(F.when(F.col("bought"), F.col("action_id"))).alias("purchases"), F.count_distinct(F.when(F.col("bought"), F.col("user_id"))).alias("buyers"),
+    )
+    return write_result(report, "site_daily_report", out)
+
+
 # ---------------------------------------------------------------- exactly-once loads
 
 

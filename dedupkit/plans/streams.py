@@ -27,7 +27,9 @@ from dedupkit.plans import actions as act
 from dedupkit.plans import devices as dev
 from dedupkit.sources.batches import read_committed
 from dedupkit.sources.tables import ACCOUNT_VERSIONS_DDL, DEVICE_STATUS_DDL, EVENTS_DDL, USER_ACTIONS_DDL, table
-from dedupkit.streaming import append_log, prefer_rocksdb_state, run_available, stream_dedup, stream_distinct_sketches, stream_latest
+from dedupkit.streaming import (
+    append_log, latest_totals, prefer_rocksdb_state, run_available, running_totals, stream_dedup, stream_distinct_sketches, stream_latest,
+)
 
 
 def read_stream(spark: SparkSession, source: str, schema: str, max_files: int | None = None) -> DataFrame:
@@ -192,6 +194,23 @@ def distinct_users_hourly_result(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+def run_site_reach(spark: SparkSession, source: str, store: str, checkpoint: str, max_files: int | None = None) -> None:
+    """Keep the exact number of distinct users per site, brought up to date by every micro-batch.
+
+    The state holds each (site, user) pair once, for the stream's whole life,
+    so each user counts on arrival, once, however late. Sites seen only
+    with anonymous actions have 0 users.
+    """
+    sdf = read_stream(spark, source, USER_ACTIONS_DDL, max_files).select("site_id", "user_id")
+    prefer_rocksdb_state(spark)
+    pairs = stream_dedup(sdf, ["site_id", "user_id"])
+    run_available(pairs.writeStream.foreachBatch(running_totals(store, "site_id", "user_id")), checkpoint)
+
+
+def site_reach_result(spark: SparkSession, store: str) -> DataFrame:
+    return latest_totals(spark, store, "site_id bigint, total bigint").withColumnRenamed("total", "distinct_users")
+
+
 def run_approx_distinct_users_hourly(spark: SparkSession, source: str, store: str, checkpoint: str, max_files: int | None = None) -> None:
     """Estimated distinct users per event-time hour, one HLL sketch of state per window."""
     sdf = read_stream(spark, source, USER_ACTIONS_DDL, max_files)

@@ -30,6 +30,7 @@ COUNTER_BLOCKS_DDL = "block_name string, site_id bigint, day date, path string,
 DELIVERY_BATCHES_DDL = (
     "batch_id string, attempt int, producer string, opened_ts timestamp, closed_ts timestamp, status string, declared_rows bigint"
 )
+BATCH_MANIFESTS_DDL = "manifest_id bigint, batch_id string, issued_ts timestamp, sent_rows bigint, crc_total bigint"
 EVENTS_DDL = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
 
 SCHEMAS = {
@@ -39,6 +40,7 @@ SCHEMAS = {
     "device_status": DEVICE_STATUS_DDL,
     "counter_blocks": COUNTER_BLOCKS_DDL,
     "delivery_batches": DELIVERY_BATCHES_DDL,
+    "batch_manifests": BATCH_MANIFESTS_DDL,
     "events": EVENTS_DDL,
 }
 

@@ -2,9 +2,11 @@
 
 from dedupkit.streaming.dedup import (
     append_log,
+    latest_totals,
     prefer_rocksdb_state,
     read_log,
     run_available,
+    running_totals,
     stream_dedup,
     stream_distinct_bitmaps,
     stream_distinct_count,
@@ -14,9 +16,11 @@ from dedupkit.streaming.dedup import (
 
 __all__ = [
     "append_log",
+    "latest_totals",
     "prefer_rocksdb_state",
     "read_log",
     "run_available",
+    "running_totals",
     "stream_dedup",
     "stream_distinct_bitmaps",
     "stream_distinct_count",

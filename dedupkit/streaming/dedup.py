@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dedupkit.session import ROCKSDB_STATE, STATE_PROVIDER_KEY
-from dedupkit.sources.batches import append_once, read_committed
+from dedupkit.sources.batches import append_once, committed_attempts, committed_attempts_for, read_committed
 
 
 def stream_dedup(sdf: DataFrame, keys: Sequence[str], ts: str | None = None, delay: str | None = None) -> DataFrame:
@@ -105,6 +105,11 @@ def stream_distinct_count(
     )
 
 
+def _run(batch: DataFrame) -> None:
+    """Run a micro-batch whose rows are stored already: the state of its query has to be committed all the same."""
+    batch.write.format("noop").mode("append").save()
+
+
 def append_log(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None, prefix: str = "batch") -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function storing each micro-batch once.
 
@@ -120,11 +125,51 @@ def append_log(path: str, prepare: Callable[[DataFrame], DataFrame] | None = Non
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if not query:
             raise RuntimeError("append_log works as the foreachBatch function of a streaming query")
-        append_once(rows, path, f"{prefix}-{query}-{batch_id:012d}")
+        if not append_once(rows, path, f"{prefix}-{query}-{batch_id:012d}"):
+            _run(batch)
+
+    return sink
+
+
+def running_totals(path: str, by: str, col: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function keeping finished counts of non-NULL ``col`` per ``by``.
+
+    Each micro-batch stores the totals up to and with it, made from those of
+    the one before. A replayed micro-batch finds its totals stored and adds
+    nothing. A store belongs to one query: another one, or the same with a new
+    checkpoint, would count everything again and is refused.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        before = latest_token(spark, path)
+        if before and not before.startswith(f"{query}-"):
+            raise RuntimeError(f"{path} holds the totals of another query")
+        token = f"{query}-{batch_id:012d}"
+        if before and before >= token:
+            _run(batch)
+            return
+        added = batch.groupBy(by).agg(F.count(col).alias("total"))
+        if before:
+            stored = spark.read.schema(added.schema).parquet(committed_attempts_for(spark, path, before)[before])
+            added = stored.unionByName(added).groupBy(by).agg(F.sum("total").alias("total"))
+        append_once(added, path, token)
 
     return sink
 
 
+def latest_token(spark, path: str) -> str | None:
+    """The last complete token of a store, in order of their names."""
+    return max(committed_attempts(spark, path), default=None)
+
+
+def latest_totals(spark, path: str, schema) -> DataFrame:
+    """The totals that ``running_totals`` stored last: one row per group."""
+    last = latest_token(spark, path)
+    return spark.read.schema(schema).parquet(committed_attempts_for(spark, path, last)[last]) if last else spark.createDataFrame([], schema)
+
+
 def read_log(spark, path: str, schema) -> DataFrame:
     """Everything stored by an ``append_log`` sink."""
     return read_committed(spark, path, schema)

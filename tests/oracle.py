@@ -17,7 +17,7 @@ from importlib import resources
 import duckdb
 
 TABLES = [
-    "user_actions", "delivery_batches", "account_versions", "account_snapshot", "device_status",
+    "user_actions", "delivery_batches", "batch_manifests", "account_versions", "account_snapshot", "device_status",
     "counter_blocks", "sites", "events", "lineitem", "orders", "documents", "customer",
 ]
 

@@ -13,7 +13,9 @@ from dedupkit.operators import aggregates as agg
 from dedupkit.operators import rows
 from dedupkit.plans import streams
 from dedupkit.sources.tables import DEVICE_STATUS_DDL
-from dedupkit.streaming import append_log, read_log, run_available, stream_dedup, stream_distinct_bitmaps, stream_distinct_count, stream_latest
+from dedupkit.streaming import (
+    append_log, latest_totals, read_log, run_available, running_totals, stream_dedup, stream_distinct_bitmaps, stream_distinct_count, stream_latest,
+)
 
 SCHEMA = "k string, ts timestamp"
 BATCHES = [
@@ -106,3 +108,26 @@ def test_late_reports_take_their_place_among_status_changes(spark):
         streams.run_device_status_changes(spark, f"{base}/in", f"{base}/log", f"{base}/ck")
     changes = streams.device_status_changes_result(spark, f"{base}/log").orderBy("report_id").collect()
     assert [(r["report_id"], r["status"], r["previous_status"]) for r in changes] == [(1, "ok", None), (2, "down", "ok"), (4, "ok", "down")]
+
+
+def forget_last_commit(checkpoint):
+    """What a crash leaves between storing a micro-batch and committing it."""
+    last = max(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(f"{checkpoint}/commits/{name}")
+
+
+def test_replayed_micro_batches_of_stateful_queries_change_nothing(spark, source):
+    base = tempfile.mkdtemp(prefix="stream-replay-")
+    sdf = read(spark, source).withColumn("hour", F.date_trunc("hour", "ts"))
+    pairs, latest = stream_dedup(sdf.select("hour", "k"), ["hour", "k"]), stream_latest(sdf.drop("hour"), ["k"], ["ts"]).select("row.*")
+    for _ in range(2):
+        run_available(pairs.writeStream.foreachBatch(running_totals(f"{base}/totals", "hour", "k")), f"{base}/ck1")
+        run_available(latest.writeStream.outputMode("update").foreachBatch(append_log(f"{base}/log")), f"{base}/ck2")
+        totals = latest_totals(spark, f"{base}/totals", "hour timestamp, total bigint").collect()
+        assert {r["hour"].hour: r["total"] for r in totals} == {10: 2, 11: 3, 9: 1}
+        assert read_log(spark, f"{base}/log", SCHEMA).count() == 7
+        forget_last_commit(f"{base}/ck1")
+        forget_last_commit(f"{base}/ck2")
+    with pytest.raises(Exception, match="another query"):
+        run_available(pairs.writeStream.foreachBatch(running_totals(f"{base}/totals", "hour", "k")), f"{base}/ck3")
