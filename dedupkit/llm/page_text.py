@@ -22,6 +22,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from typing import NamedTuple
 
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +36,7 @@ MIN_PAGES = 3  # different pages that a token of a template stands on
 MIN_SHARE = 0.01  # and their share of the host's pages
 #: A class of so many tokens on so many pages, and this share of them, is template though most pages lack it.
 LARGE_CLASS, LARGE_PAGES, LARGE_SHARE = 3, 10, 0.1
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+)>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements that never hold main text, and words of which a class, id or role consists that says so.
 SKIPPED = frozenset("head nav header footer aside form button iframe menu dialog object".split())
@@ -60,24 +62,57 @@ def is_skipped_name(name: str) -> bool:
     return bool(words & SKIPPED_NAMES) and words <= SKIPPED_NAMES | BESIDE
 
 
-def read_page(page: str) -> tuple[list[str], list[tuple[str, str, bool]]]:
-    """The tags of a page as paths, and its blocks of text as (path, text, left out).
+def _number(*parts: str) -> int:
+    return xxhash.xxh64_intdigest("\n".join(parts).encode("utf-8", "replace")) - (1 << 63)
+
+
+def _text_number(slot: int, text: str) -> int:
+    return _number("text", str(slot), text)
+
+
+PAGE = _number("page")
+
+
+class Element(NamedTuple):
+    """An element of a page: its place in the list of the one around it, the number of its path, and what is known from its tag and names.
+
+    ``slot``: it is a token of the page. ``named``: its names say that it holds
+    no main text. ``out``: its tag, or one around it, says so. The others tell
+    whether it stands in an article, in one that is a remark, or in a main part.
+    """
+
+    around: int
+    number: int
+    slot: bool = False
+    named: bool = False
+    out: bool = False
+    article: bool = False
+    remark: bool = False
+    main: bool = False
+
+
+def read_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
+    """The elements of a page, the page itself first, and its blocks of text, each with the place of its element in that list.
 
-    In a path, ``!`` precedes skipped names of an element, and ``?`` follows an
-    article that is a remark. Blocks are left out here only for their tags.
     An unclosed element ends with its parent; a closing tag without an opening
-    one is ignored. White space within a block becomes one space.
+    one is ignored. White space within a block becomes one space. Time and
+    memory grow with the length of the page, however deep its elements nest.
     """
-    stack: list[tuple[str, str, bool]] = []  # name, path, left out
-    paths, blocks, piece = [], [], []
+    elements, blocks, piece = [Element(0, PAGE)], [], []
+    stack: list[tuple[str, int, int]] = []  # name, element, position of the innermost element here that is not inline
+    opened: Counter[str] = Counter()
 
     def end_block() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(piece))).strip()
         if text:
-            path, out = next(((p, o) for n, p, o in reversed(stack) if n not in INLINE), ("", False))
-            blocks.append((path, text, out or any(o for *_, o in stack)))
+            at = stack[-1][2] if stack else -1
+            blocks.append((stack[at][1] if at >= 0 else 0, text))
         piece.clear()
 
+    def close(at: int) -> None:
+        opened.subtract(name for name, *_ in stack[at:])
+        del stack[at:]
+
     for m in _TOKEN.finditer(page):
         name = (m[3] or "").lower()
         if not name:
@@ -89,43 +124,37 @@ def read_page(page: str) -> tuple[list[str], list[tuple[str, str, bool]]]:
         if name not in INLINE:
             end_block()
         if m[2]:
-            at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if at is not None:
-                del stack[at:]
+            if opened[name] > 0:
+                close(next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name))
             continue
-        if name in CLOSES_ITSELF:
+        if name in CLOSES_ITSELF and stack and (at := stack[-1][2]) >= 0 and stack[at][0] == name:
             # A new paragraph or item ends an open one, and inline elements left open in it.
-            outer = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] not in INLINE), None)
-            if outer is not None and stack[outer][0] == name:
-                del stack[outer:]
+            close(at)
         names = {w for found in _NAMES.findall(m[4]) for w in "".join(found).lower().split()}
-        mark = "?" if name == "article" and names & REMARKS else ""
-        if name not in UNNAMED:
-            mark = "".join(sorted(f"!{n.replace('/', ' ')}" for n in names if is_skipped_name(n)))
-        path = f"{stack[-1][1] if stack else ''}/{name}{mark}"
-        if name not in INLINE or mark:
-            paths.append(path)
+        skipped = [] if name in UNNAMED else sorted(n for n in names if is_skipped_name(n))
+        around = stack[-1][1] if stack else 0
+        outer = elements[around]
+        remark = name == "article" and bool(names & REMARKS)
+        elements.append(Element(
+            around, _number("tag", str(outer.number), name, "?" if remark else "", *skipped), name not in INLINE or bool(skipped), bool(skipped),
+            outer.out or (name in SKIPPED and not (name == "header" and outer.article)), outer.article or name == "article", outer.remark or remark, outer.main or name == "main",
+        ))
         if name not in VOID and not m[4].rstrip().endswith("/"):
-            stack.append((name, path, name in SKIPPED and not (name == "header" and "/article" in path)))
+            stack.append((name, len(elements) - 1, (stack[-1][2] if stack else -1) if name in INLINE else len(stack)))
+            opened[name] += 1
     end_block()
-    return paths, blocks
-
-
-def _number(*parts: str) -> int:
-    return xxhash.xxh64_intdigest("\n".join(parts).encode("utf-8", "replace")) - (1 << 63)
-
-
-PAGE = _number("page")
+    return elements, blocks
 
 
 def page_tokens(texts: list[bytes]) -> list:
     """Hash of each page's main text (NULL without), its distinct tokens, the slot each stands in and how often it occurs."""
     rows = []
     for text in texts:
-        paths, blocks = read_page(text.decode("utf-8", "replace"))
-        main = choose_text(blocks)
+        elements, blocks = read_page(text.decode("utf-8", "replace"))
+        main = choose_text(elements, blocks)
         seen = {PAGE: [PAGE, 1]}
-        for token, slot in [*((_number("tag", p),) * 2 for p in paths), *((_number("text", p, t), _number("tag", p) if p else PAGE) for p, t, _ in blocks)]:
+        texts_in = ((elements[at].number, t) for at, t in blocks)
+        for token, slot in [*((e.number, e.number) for e in elements if e.slot), *((_text_number(slot, t), slot) for slot, t in texts_in)]:
             seen.setdefault(token, [slot, 0])[1] += 1
         rows.append((_number("main", main) if main else None, list(seen), [slot for slot, _ in seen.values()], [n for _, n in seen.values()]))
     return list(zip(*rows))
@@ -170,24 +199,30 @@ def extract_text(pages: DataFrame, url: str = "url", body: str = "html", keep: l
     return map_texts(joined, extract, "text string", body, pages.columns if keep is None else keep, also=["template"])
 
 
-def choose_text(blocks: list[tuple[str, str, bool]], template: frozenset[int] = frozenset()) -> str:
-    """The blocks that are main text: in an article, else in a main part, else anywhere, and remarks if there is nothing else."""
-    own = [(p, t) for p, t, out in blocks if not out and _number("text", p, t) not in template and not in_skipped_slot(p, template)]
-    for group in ([b for b in own if "/article?" not in b[0]], own):
-        for part in ("/article", "/main", ""):
-            if inside := [t for p, t in group if part in p]:
+def choose_text(elements: list[Element], blocks: list[tuple[int, str]], template: frozenset[int] = frozenset()) -> str:
+    """The blocks that are main text: in an article, else in a main part, else anywhere, and remarks if there is nothing else.
+
+    Elements whose names say that they hold none are left out if they are slots
+    of the template. Text of the template itself is left out only outside of
+    articles: headings that all articles of a host share belong to them.
+    """
+    left_out: list[bool] = []
+    for e in elements:
+        left_out.append(e.out or (e.named and e.number in template) or (bool(left_out) and left_out[e.around]))
+    own = [
+        (e, t) for at, t in blocks
+        if not left_out[at] and (((e := elements[at]).article and not e.remark) or _text_number(e.number, t) not in template)
+    ]
+    for group in ([(e, t) for e, t in own if not e.remark], own):
+        for inside in ([t for e, t in group if e.article], [t for e, t in group if e.main], [t for _, t in group]):
+            if inside:
                 return "\n\n".join(inside)
     return ""
 
 
-def in_skipped_slot(path: str, template: frozenset[int]) -> bool:
-    """Whether an element around the text has a skipped name and is a slot of the template."""
-    return any(_number("tag", path[: m.end()]) in template for m in re.finditer(r"![^/]*", path))
-
-
 def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     """What the slots of the template hold, without those that are not main text."""
-    return choose_text(read_page(page)[1], template)
+    return choose_text(*read_page(page), template)
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
