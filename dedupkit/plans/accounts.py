@@ -18,7 +18,9 @@ from dedupkit.functions.time import utc_bucket_start
 from dedupkit.operators import aggregates as agg
 from dedupkit.operators import graph, joins, rows
 from dedupkit.plans.common import write_result
-from dedupkit.sources.tables import table
+from dedupkit.session import new_run_dir
+from dedupkit.sources.snapshots import compact
+from dedupkit.sources.tables import ACCOUNT_VERSIONS_DDL, table
 
 ACCOUNT_COLUMNS = [
     "account_id", "change_id", "version", "updated_ts", "email", "phone", "display_name",
@@ -85,7 +87,8 @@ def live_accounts(df: DataFrame) -> DataFrame:
 
 def compact_account_versions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write a snapshot with the newest version of every account, tombstones kept."""
-    return write_result(newest_versions(versions(spark, data_dir)), "account_snapshot", out)
+    target = out or new_run_dir(spark, "account_snapshot")
+    return compact(spark, f"{data_dir.rstrip('/')}/account_versions.parquet", target, ["account_id"], by=newest(), schema=ACCOUNT_VERSIONS_DDL)
 
 
 def current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,17 +196,10 @@ def version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coalesce_account_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best-known profile: per field the newest non-NULL value across versions."""
-    df = versions(spark, data_dir)
+    newest_state = F.struct(F.coalesce("is_deleted", F.lit(False)).alias("is_deleted"), F.col("version").alias("latest_version"))
+    df = versions(spark, data_dir).withColumn("state", newest_state)
     order = [F.col("version"), F.col("updated_ts"), F.col("change_id")]
-    version = F.struct(*order)
-    return df.groupBy("account_id").agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), version)).alias(c) for c in PROFILE_FIELDS],
-        F.max_by(F.struct(F.coalesce("is_deleted", F.lit(False)).alias("d"), F.col("version").alias("v")), version).alias("__newest"),
-    ).select(
-        "account_id", *PROFILE_FIELDS,
-        F.col("__newest.d").alias("is_deleted"),
-        F.col("__newest.v").alias("latest_version"),
-    )
+    return agg.coalesce_duplicates(df, ["account_id"], order, [*PROFILE_FIELDS, "state"]).select("account_id", *PROFILE_FIELDS, "state.*")
 
 
 # ---------------------------------------------------------------- history

@@ -512,6 +512,11 @@ def read_action_batches(spark: SparkSession, table_path: str) -> DataFrame:
 # ---------------------------------------------------------------- redelivery audit
 
 
+def flag_redeliveries(df: DataFrame) -> DataFrame:
+    """Mark the rows of ``df`` that are not the canonical copy of their action id, and name that copy's batch."""
+    return rows.flag_duplicates(df, ["action_id"], earliest_received(), "batch_id", "is_redelivery", "canonical_batch_id")
+
+
 def flag_redelivered_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed row, flagged when it is not the canonical copy of its action id.
 
@@ -519,14 +524,12 @@ def flag_redelivered_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     earliest-received copy; ``canonical_batch_id`` is that copy's batch. The
     rows with false equal ``clean_actions``.
     """
-    return rows.flag_duplicates(
-        actions(spark, data_dir), ["action_id"], earliest_received(), "batch_id", "is_redelivery", "canonical_batch_id"
-    )
+    return flag_redeliveries(actions(spark, data_dir))
 
 
 def resent_rows_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery batch: rows, rows that repeat an action delivered earlier, and their share."""
-    flagged = flag_redelivered_actions(spark, data_dir)
+    flagged = flag_redeliveries(actions(spark, data_dir).select("action_id", "batch_id", "received_ts"))
     per_batch = flagged.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.sum(F.col("is_redelivery").cast("long")).alias("resent_rows"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dedupkit.functions.time import utc_bucket_start, utc_hour_start
+from dedupkit.functions.time import utc_hour_start
 from dedupkit.operators import rows
 from dedupkit.sources.tables import table
 
@@ -49,8 +49,7 @@ def current_device_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_readings_per_quarter_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first report per device in each 15-minute bucket of report time."""
-    df = reports(spark, data_dir).withColumn("bucket_start", utc_bucket_start("reported_ts", 900))
-    first = rows.keep_top(df, ["device_id", "bucket_start"], oldest())
+    first = rows.dedup_in_bucket(reports(spark, data_dir), ["device_id"], oldest(), "reported_ts", "15 minutes")
     return first.select("device_id", "bucket_start", "report_id", "status", "battery_pct", "temperature_c")
 
 

@@ -60,7 +60,7 @@ def run_dedup_actions(spark: SparkSession, source: str, out: str, checkpoint: st
     plus ``delay``; rows older than the watermark are dropped as late.
     """
     sdf = read_stream(spark, source, USER_ACTIONS_DDL, max_files)
-    _file_sink(stream_dedup(sdf, ["action_id"], "event_ts", delay), out, checkpoint)
+    _file_sink(stream_dedup(sdf, ["action_id"], "event_ts", delay, always_timed=True), out, checkpoint)
 
 
 def run_dedup_actions_unbounded(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None) -> None:

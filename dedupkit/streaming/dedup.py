@@ -28,15 +28,20 @@ from dedupkit.session import ROCKSDB_STATE, STATE_PROVIDER_KEY
 from dedupkit.sources.batches import append_once, committed_attempts, committed_attempts_for, read_committed
 
 
-def stream_dedup(sdf: DataFrame, keys: Sequence[str], ts: str | None = None, delay: str | None = None) -> DataFrame:
+def stream_dedup(sdf: DataFrame, keys: Sequence[str], ts: str | None = None, delay: str | None = None, always_timed: bool = False) -> DataFrame:
     """Drop redelivered rows of a stream by ``keys``.
 
     With ``ts`` and ``delay`` the first copy passes, state of a key expires
     when the watermark passes its event time plus the delay, and rows older
     than the watermark are dropped as late. Without them no row is late and
     the state of every key is kept. Rows without an event time are never late:
-    the first copy of each of their keys passes, and its state is kept.
+    the first copy of each of their keys passes, and its state is kept. That
+    takes a second pass over the source; with ``always_timed`` there is none,
+    and a row without a time stops the query instead of being lost.
     """
+    if ts and delay and always_timed:
+        checked = F.coalesce(F.col(ts), F.raise_error(F.lit(f"a row has no {ts}")).cast("timestamp"))
+        return sdf.withColumn(ts, checked).withWatermark(ts, delay).dropDuplicatesWithinWatermark(list(keys))
     if ts and delay:
         timed = sdf.where(F.col(ts).isNotNull()).withWatermark(ts, delay).dropDuplicatesWithinWatermark(list(keys))
         return timed.unionByName(sdf.where(F.col(ts).isNull()).dropDuplicates(list(keys)))

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from dedupkit.operators import rows
 from dedupkit.plans import accounts, actions, counters, devices, shared
 
 
@@ -53,3 +54,10 @@ def test_no_python_evaluation(spark, sf, job):
 def test_hot_device_is_split_into_hourly_windows(spark, sf):
     p = plan(devices.device_status_changes(spark, sf))
     assert "__bucket" in p
+
+
+def test_redelivery_shares_store_only_the_columns_they_need(spark, sf, monkeypatch):
+    stored = []
+    monkeypatch.setattr(rows, "checkpointed", lambda df: stored.append(df.columns) or df.checkpoint())
+    actions.resent_rows_per_batch(spark, sf)
+    assert [len(c) for c in stored] == [4]

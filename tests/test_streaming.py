@@ -52,6 +52,15 @@ def test_dedup_with_delay_expires_state(spark, source):
     assert sorted(r["k"] for r in out.collect()) == ["a", "a", "b", "c", "d"]
 
 
+def test_dedup_of_timed_rows_reads_the_source_once(spark, source):
+    sdf = stream_dedup(read(spark, source), ["k"], "ts", "10 minutes", always_timed=True)
+    assert sdf._jdf.queryExecution().logical().toString().count("StreamingRelation") == 1
+    assert sorted(r["k"] for r in run_to_parquet(spark, sdf).collect()) == ["a", "a", "b", "c", "d"]
+    spark.createDataFrame([("x", None)], SCHEMA).write.parquet(f"{source}/b9")
+    with pytest.raises(Exception, match="a row has no ts"):
+        run_to_parquet(spark, stream_dedup(read(spark, source), ["k"], "ts", "10 minutes", always_timed=True))
+
+
 def test_dedup_without_delay_keeps_every_key(spark, source):
     out = run_to_parquet(spark, stream_dedup(read(spark, source), ["k"]))
     assert sorted(r["k"] for r in out.collect()) == ["a", "b", "c", "d", "e"]
