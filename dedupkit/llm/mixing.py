@@ -98,11 +98,11 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def take_copies(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents of a mix made from them, each as often as it is taken."""
     # Repeated rows share a key: their copies are added up and dealt out over the rows again.
-    copies = mix.groupBy("row_key").agg(F.sum("copies").alias("all copies"), F.count("*").alias("same rows"))
-    row = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    copies = mix.groupBy(F.col("row_key").alias("key of row")).agg(F.sum("copies").alias("all copies"), F.count("*").alias("same rows"))
+    row = F.row_number().over(Window.partitionBy("key of row").orderBy("key of row"))
     share = lambda n: F.floor(n * F.col("all copies") / F.col("same rows"))
     dealt = (
-        docs.withColumn("row_key", F.xxhash64(F.col(id_col), F.col(text))).join(copies.where(F.col("all copies") > 0), "row_key")
+        docs.withColumn("key of row", F.xxhash64(F.col(id_col), F.col(text))).join(copies.where(F.col("all copies") > 0), "key of row")
         .withColumn("nth row", row).withColumn("own copies", (share(F.col("nth row")) - share(F.col("nth row") - 1)).cast("int"))
     )
-    return dealt.where(F.col("own copies") > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("own copies")))).select(*docs.columns)
+    return dealt.where(F.col("own copies") > 0).withColumn("nth copy", F.explode(F.sequence(F.lit(1), F.col("own copies")))).select(*docs.columns)

@@ -228,10 +228,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", words: int =
 def one_of_each_group(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The documents without near duplicates: of each group the row with the smallest id, and all rows without words."""
     first = F.min(F.struct(F.col(id_col).isNull(), id_col, "row_key"))
-    chosen = groups.where("group is not null").groupBy("group").agg(first.alias("first")).select("first.row_key", F.lit(True).alias("only one"))
-    wordless = groups.where("group is null").select("row_key", F.lit(False).alias("only one")).distinct()
-    keyed = docs.withColumn("row_key", F.xxhash64(F.col(id_col), F.col("text"))).join(chosen.unionByName(wordless), "row_key")
-    nth = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    chosen = groups.where("group is not null").groupBy("group").agg(first.alias("first")).select(F.col("first.row_key").alias("key of row"), F.lit(True).alias("only one"))
+    wordless = groups.where("group is null").select(F.col("row_key").alias("key of row"), F.lit(False).alias("only one")).distinct()
+    keyed = docs.withColumn("key of row", F.xxhash64(F.col(id_col), F.col("text"))).join(chosen.unionByName(wordless), "key of row")
+    nth = F.row_number().over(Window.partitionBy("key of row").orderBy("key of row"))
     return keyed.withColumn("nth row", nth).where(~F.col("only one") | (F.col("nth row") == 1)).select(*docs.columns)
 
 

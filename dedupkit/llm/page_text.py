@@ -191,12 +191,12 @@ def extract_text(pages: DataFrame, url: str = "url", body: str = "html", keep: l
     main part holds main text, only text in there counts. An input column named
     ``text`` is replaced.
     """
-    joined = pages.withColumn("host of page", host_of(url)).join(host_templates(pages, url, body).withColumnRenamed("host", "host of page"), "host of page", "left")
+    joined = pages.withColumn("host of page", host_of(url)).join(host_templates(pages, url, body).toDF("host of page", "template of host"), "host of page", "left")
 
     def extract(texts: list[bytes], templates: list) -> list:
         return [[main_text(t.decode("utf-8", "replace"), frozenset(k or ())) for t, k in zip(texts, templates)]]
 
-    return map_texts(joined, extract, "text string", body, pages.columns if keep is None else keep, also=["template"])
+    return map_texts(joined, extract, "text string", body, pages.columns if keep is None else keep, also=["template of host"])
 
 
 def choose_text(elements: list[Element], blocks: list[tuple[int, str]], template: frozenset[int] = frozenset()) -> str:

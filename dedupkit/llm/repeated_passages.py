@@ -213,14 +213,15 @@ def remove_repeats(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
     runs removed. NULL counts as empty. Input columns with these names are
     replaced; ``keep`` limits the other columns that pass through.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64(id_col, text)).join(repeated_spans(docs, text, id_col, length), "row_key", "left")
+    found = repeated_spans(docs, text, id_col, length).select(F.col("row_key").alias("key of row"), F.col("spans").alias("repeated spans"))
+    keyed = docs.withColumn("key of row", F.xxhash64(id_col, text)).join(found, "key of row", "left")
 
     def cut(texts: list[bytes], spans: list) -> list:
         kept = [without_spans(t, s) for t, s in zip(texts, spans)]
         return [[len(t) for t in texts], [k for k, _ in kept], [n for _, n in kept]]
 
-    kept = [c for c in docs.columns if c != "row_key"] if keep is None else keep
-    return map_texts(keyed, cut, "n_bytes bigint, kept_bytes binary, n_spans bigint", text, kept, also=["spans"])
+    kept = docs.columns if keep is None else keep
+    return map_texts(keyed, cut, "n_bytes bigint, kept_bytes binary, n_spans bigint", text, kept, also=["repeated spans"])
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,7 @@ def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_secrets(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text: str = "text", mask: str = "[secret]") -> DataFrame:
     """The documents with every span of ``found`` replaced by ``mask``; overlapping spans become one."""
     spans = F.array_sort(F.concat("strong", "linked"))
-    marked = found.where(F.size(spans) > 0).select("row_key", spans.alias("secret spans")).dropDuplicates(["row_key"])
+    marked = found.where(F.size(spans) > 0).select(F.col("row_key").alias("key of row"), spans.alias("secret spans")).dropDuplicates(["key of row"])
 
     def step(done: Column, s: Column) -> Column:
         between = F.when(s["start"] >= done["at"], F.concat(F.substring(F.col(text), done["at"] + 1, s["start"] - done["at"]), F.lit(mask))).otherwise("")
@@ -120,5 +120,5 @@ def mask_secrets(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text
         "secret spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
         lambda done: F.concat(done["text"], F.substring(F.col(text), done["at"] + 1, F.char_length(F.col(text)))),
     )
-    keyed = docs.withColumn("row_key", F.xxhash64(F.col(id_col), F.col(text))).join(marked, "row_key", "left")
+    keyed = docs.withColumn("key of row", F.xxhash64(F.col(id_col), F.col(text))).join(marked, "key of row", "left")
     return keyed.withColumn(text, F.when(F.col("secret spans").isNull(), F.col(text)).otherwise(masked)).select(*docs.columns)

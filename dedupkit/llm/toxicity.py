@@ -100,10 +100,10 @@ def score_categories(docs: DataFrame, labels: DataFrame, categories: list[str],
     the first by a hash of their id. Without labelled texts every probability
     is 0.5. NULL and empty texts are scored as texts without words.
     """
-    labelled = labels.select(F.col(id_col).alias("labelled"), *(F.col(c).cast("double").alias(f"is {i}") for i, c in enumerate(categories)))
-    sample = labelled.dropna().dropDuplicates(["labelled"]).orderBy(F.xxhash64("labelled"), "labelled").limit(training_texts)
-    rows = map_texts(docs.join(F.broadcast(sample), F.col(id_col) == F.col("labelled")), lambda texts: [word_features(texts)], "words array<int>", text, ["labelled", *(f"is {i}" for i in range(len(categories)))])
-    found = sorted(rows.collect(), key=lambda r: (r["labelled"], r["words"]))
+    labelled = labels.select(F.col(id_col).alias("labelled id"), *(F.col(c).cast("double").alias(f"is {i}") for i, c in enumerate(categories)))
+    sample = labelled.dropna().dropDuplicates(["labelled id"]).orderBy(F.xxhash64("labelled id"), "labelled id").limit(training_texts)
+    rows = map_texts(docs.join(F.broadcast(sample), F.col(id_col) == F.col("labelled id")), lambda texts: [word_features(texts)], "words array<int>", text, ["labelled id", *(f"is {i}" for i in range(len(categories)))])
+    found = sorted(rows.collect(), key=lambda r: (r["labelled id"], r["words"]))
     words = [np.array(r["words"], np.int32) for r in found]
     models = docs.sparkSession.sparkContext.broadcast(fit_chain(words, np.array([r[1:-1] for r in found], float).reshape(len(found), len(categories))))
     return map_texts(docs, lambda texts: [list(chain_probabilities(models.value, word_features(texts)))], "probabilities array<double>", text, keep)
