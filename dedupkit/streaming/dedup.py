@@ -27,6 +27,10 @@ from pyspark.sql.streaming import StreamingQuery
 from dedupkit.session import ROCKSDB_STATE, STATE_PROVIDER_KEY
 from dedupkit.sources.batches import append_once, committed_attempts, committed_attempts_for, read_committed
 
+_STATE_TIME = "__state_time"
+#: The event time that rows without one get in the state of their key: no watermark reaches it.
+_NEVER = "timestamp_seconds(250000000000)"
+
 
 def stream_dedup(sdf: DataFrame, keys: Sequence[str], ts: str | None = None, delay: str | None = None, always_timed: bool = False) -> DataFrame:
     """Drop redelivered rows of a stream by ``keys``.
@@ -34,17 +38,22 @@ def stream_dedup(sdf: DataFrame, keys: Sequence[str], ts: str | None = None, del
     With ``ts`` and ``delay`` the first copy passes, state of a key expires
     when the watermark passes its event time plus the delay, and rows older
     than the watermark are dropped as late. Without them no row is late and
-    the state of every key is kept. Rows without an event time are never late:
-    the first copy of each of their keys passes, and its state is kept. That
-    takes a second pass over the source; with ``always_timed`` there is none,
-    and a row without a time stops the query instead of being lost.
+    the state of every key is kept. Rows without an event time are never late,
+    and a key whose first copy has none is kept for good. Both kinds of rows
+    share one state, so a key passes once whichever of its copies have a time.
+    That takes a second pass over the source; with ``always_timed`` there is
+    none, and a row without a time stops the query instead of being lost.
     """
     if ts and delay and always_timed:
         checked = F.coalesce(F.col(ts), F.raise_error(F.lit(f"a row has no {ts}")).cast("timestamp"))
         return sdf.withColumn(ts, checked).withWatermark(ts, delay).dropDuplicatesWithinWatermark(list(keys))
     if ts and delay:
-        timed = sdf.where(F.col(ts).isNotNull()).withWatermark(ts, delay).dropDuplicatesWithinWatermark(list(keys))
-        return timed.unionByName(sdf.where(F.col(ts).isNull()).dropDuplicates(list(keys)))
+        # Spark follows the slower of two watermarks. That of the untimed rows sees every row, so it is never the slower one.
+        # Their filter names the watermarked column alone; on any other column Spark would filter before the watermark.
+        timed = sdf.where(F.col(ts).isNotNull()).withColumn(_STATE_TIME, F.col(ts).cast("timestamp")).withWatermark(_STATE_TIME, delay)
+        filled = sdf.withColumn(_STATE_TIME, F.coalesce(F.col(ts).cast("timestamp"), F.expr(_NEVER))).withWatermark(_STATE_TIME, delay)
+        untimed = filled.where(F.col(_STATE_TIME) == F.expr(_NEVER))
+        return timed.unionByName(untimed).dropDuplicatesWithinWatermark(list(keys)).drop(_STATE_TIME)
     return sdf.dropDuplicates(list(keys))
 
 

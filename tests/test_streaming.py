@@ -61,6 +61,21 @@ def test_dedup_of_timed_rows_reads_the_source_once(spark, source):
         run_to_parquet(spark, stream_dedup(read(spark, source), ["k"], "ts", "10 minutes", always_timed=True))
 
 
+def test_dedup_counts_timed_and_untimed_copies_of_a_key_together(spark):
+    base = tempfile.mkdtemp(prefix="mixed-times-")
+    day = lambda d: f"2026-03-{d:02d} 12:00:00"
+    # One file a micro-batch: "a" and "b" have copies with and without a time, "c" comes back after its state expired, "late" is too late.
+    waves = [[("a", None), ("b", day(1)), ("c", day(1))], [("a", day(2)), ("b", None), ("d", day(10))], [("e", day(11))],
+             [("a", None), ("a", day(11)), ("c", day(11)), ("late", day(1)), ("f", None), ("f", None)]]
+    for i, wave in enumerate(waves):
+        spark.createDataFrame(wave, "k string, at string").select("k", F.to_timestamp("at").alias("ts")).coalesce(1).write.parquet(f"{base}/in/b{i}")
+        time.sleep(0.05)
+    sdf = spark.readStream.schema("k string, ts timestamp").option("maxFilesPerTrigger", 1).parquet(f"{base}/in/*")
+    got = run_to_parquet(spark, stream_dedup(sdf, ["k"], "ts", "1 day"))
+    assert got.columns == ["k", "ts"]
+    assert sorted(r["k"] for r in got.collect()) == ["a", "b", "c", "c", "d", "e", "f"]
+
+
 def test_dedup_without_delay_keeps_every_key(spark, source):
     out = run_to_parquet(spark, stream_dedup(read(spark, source), ["k"]))
     assert sorted(r["k"] for r in out.collect()) == ["a", "b", "c", "d", "e"]
