@@ -10,10 +10,15 @@ part lies in the same scope, within ``SCOPE`` characters.
 Parts are linked by an interval join over scopes: each looks up the kinds
 present in its own and the neighbouring scope, of which the first and last
 position are enough. No pairs are built, however many parts a text holds.
+
+Finding and masking take time in proportion to the text, also where it holds
+nothing but secrets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +40,32 @@ COMPLEMENTS = {
 SCOPE = 200
 MIN_ASSIGNED = 6
 _SPAN = "array<struct<start:int,rank:int,stop:int,kind:string>>"
+#: Matches handled together, and characters of a text that are cut out together.
+MATCHES, CHARACTERS = 128, 1024
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def folded(items: Column, made: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Fold ``items`` in order, in blocks: an array with one struct of ``at`` and ``made`` for each block.
+
+    ``step`` turns such a struct and an item into the next struct. ``at`` goes
+    on from block to block and ``made`` starts anew as the given empty array,
+    because every element added to an array copies the whole array.
+    """
+    def block_after(done: Column, block: Column) -> Column:
+        begin = F.struct(F.element_at(done, -1)["at"].alias("at"), made.alias("made"))
+        return F.concat(done, F.array(F.aggregate(block, begin, step)))
+
+    def all_blocks(xs: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(xs), F.lit(1)), F.lit(MATCHES))
+        blocks = F.transform(starts, lambda i: F.slice(xs, i, MATCHES))
+        return F.aggregate(blocks, F.array(F.struct(F.lit(0).alias("at"), made.alias("made"))), block_after)
+
+    return let(items, all_blocks)
 
 
 def located(text: Column, pattern: str, kind: str, rank: int) -> Column:
@@ -48,10 +79,10 @@ def located(text: Column, pattern: str, kind: str, rank: int) -> Column:
         span = F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + x["own"]).alias("stop"), F.lit(kind).alias("kind")))
         if kind == "assign":
             span = F.when(F.char_length(F.regexp_extract(x["match"], pattern, 1)) >= MIN_ASSIGNED, span).otherwise(F.array().cast(_SPAN))
-        return F.struct((start + x["own"]).alias("at"), F.concat(done["spans"], span).alias("spans"))
+        return F.struct((start + x["own"]).alias("at"), F.concat(done["made"], span).alias("made"))
 
     nothing = F.array().cast(_SPAN)
-    spans = F.aggregate(lengths, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), step, lambda done: done["spans"])
+    spans = F.flatten(F.transform(folded(lengths, nothing, step), lambda block: block["made"]))
     return F.when(text.rlike(pattern), spans).otherwise(nothing)
 
 
@@ -112,13 +143,21 @@ def mask_secrets(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text
     spans = F.array_sort(F.concat("strong", "linked"))
     marked = found.where(F.size(spans) > 0).select(F.col("row_key").alias("key of row"), spans.alias("secret spans")).dropDuplicates(["key of row"])
 
-    def step(done: Column, s: Column) -> Column:
-        between = F.when(s["start"] >= done["at"], F.concat(F.substring(F.col(text), done["at"] + 1, s["start"] - done["at"]), F.lit(mask))).otherwise("")
-        return F.struct(F.greatest(done["at"], s["stop"]).alias("at"), F.concat(done["text"], between).alias("text"))
+    def without_secrets(pieces: Column) -> Column:
+        def cut(start: Column, stop: Column) -> Column:
+            first, last = (F.floor(at / CHARACTERS).cast("int") for at in (start, stop))
+            return F.substring(F.array_join(F.slice(pieces, first + 1, last - first + 1), ""), start - first * CHARACTERS + 1, stop - start)
 
-    masked = F.aggregate(
-        "secret spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
-        lambda done: F.concat(done["text"], F.substring(F.col(text), done["at"] + 1, F.char_length(F.col(text)))),
-    )
+        def step(done: Column, s: Column) -> Column:
+            before = F.when(s["start"] >= done["at"], F.array(cut(done["at"], s["start"]), F.lit(mask))).otherwise(F.array().cast("array<string>"))
+            return F.struct(F.greatest(done["at"], s["stop"]).alias("at"), F.concat(done["made"], before).alias("made"))
+
+        def joined(blocks: Column) -> Column:
+            kept = F.array_join(F.flatten(F.transform(blocks, lambda block: block["made"])), "")
+            return F.concat(kept, cut(F.element_at(blocks, -1)["at"], F.char_length(F.col(text))))
+
+        return let(folded(F.col("secret spans"), F.array().cast("array<string>"), step), joined)
+
+    masked = let(F.regexp_extract_all(F.col(text), F.lit(f"(?s).{{1,{CHARACTERS}}}"), F.lit(0)), without_secrets)
     keyed = docs.withColumn("key of row", F.xxhash64(F.col(id_col), F.col(text))).join(marked, "key of row", "left")
     return keyed.withColumn(text, F.when(F.col("secret spans").isNull(), F.col(text)).otherwise(masked)).select(*docs.columns)
