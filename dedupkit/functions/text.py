@@ -63,3 +63,12 @@ def text_form(c: str | Column) -> Column:
 def url_page(c: str | Column) -> Column:
     """A URL up to, not including, its first '?'."""
     return F.substring_index(_col(c), "?", 1)
+
+
+def url_parameter(c: str | Column, name: str) -> Column:
+    """The value of a URL's first parameter ``name``, as written; NULL if there is none or it is empty."""
+    address = F.substring_index(_col(c), "#", 1)
+    query = F.when(F.contains(address, F.lit("?")), F.regexp_replace(address, r"\A[^?]*\?", ""))
+    given = F.filter(F.split(query, "&"), lambda p: (p == name) | p.startswith(f"{name}="))
+    value = F.substr(F.get(given, F.lit(0)), F.lit(len(name) + 2))
+    return F.when(value != "", value)

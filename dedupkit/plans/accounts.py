@@ -38,6 +38,9 @@ VERSION_BUCKET = 1024
 # Seconds of history per bucket where it is read in order of time.
 HISTORY_BUCKET = 86_400
 
+# The first day of the report on plan movements.
+MOVEMENTS_FROM = "2026-03-16"
+
 # The point in time of the as-of report.
 AS_OF = "2026-03-20T00:00:00Z"
 
@@ -244,6 +247,41 @@ def account_history(spark: SparkSession, data_dir: str, out: str | None = None)
     return write_result(ended.select("account_id", F.col("updated_ts").alias("valid_from"), "valid_to", *CHANGE_FIELDS), "account_history", out)
 
 
+def plan_movements(spark: SparkSession, data_dir: str, first_day: str = MOVEMENTS_FROM) -> DataFrame:
+    """Per day and plan, the live accounts at both midnights and what lies between: opened, closed, moved in, moved out.
+
+    Only the record in force at a midnight counts. An account is read once for
+    each of its changes, not for each day; the totals of a plan add up from
+    its daily movements.
+    """
+    midnight = lambda c: F.ceil(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int")  # the first midnight at or after
+    history = account_history(spark, data_dir).select(
+        "account_id", midnight("valid_from").alias("seen"), midnight("valid_to").alias("gone"),
+        F.when(~F.col("is_deleted").eqNullSafe(True), F.struct("plan")).alias("now"),
+    )
+    # At most one record per account and midnight is left, so a window holds no more rows than there are days.
+    before = F.lag("now").over(Window.partitionBy("account_id").orderBy("seen"))
+    steps = history.where("gone is null or seen < gone").withColumn("before", before).where(~F.col("now").eqNullSafe(F.col("before")))
+    kinds = ["opened", "moved_in", "closed", "moved_out"]
+    came = F.when(F.col("before").isNull(), "opened").otherwise("moved_in")
+    went = F.when(F.col("now").isNull(), "closed").otherwise("moved_out")
+    moves = steps.select(
+        F.date_from_unix_date(F.col("seen") - 1).alias("day"),
+        F.explode(F.array(F.struct(F.col("now").alias("of"), came.alias("kind")), F.struct(F.col("before").alias("of"), went.alias("kind")))).alias("m"),
+    ).where("m.of is not null")
+    daily = write_result(moves.groupBy("day", F.col("m.of.plan").alias("plan")).agg(*(F.count_if(F.col("m.kind") == k).alias(k) for k in kinds)), "plan_moves")
+    changed = versions(spark, data_dir).select("updated_ts").unionByName(snapshot(spark, data_dir).select("updated_ts"))
+    last_day = changed.agg(F.date_from_unix_date(F.floor(F.unix_micros(F.max("updated_ts")) / F.lit(86_400_000_000)).cast("int"))).first()[0]
+    start, end = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    quiet = daily.select("plan").distinct().where(start <= end).select(F.explode(F.sequence(start, end)).alias("day"), "plan", *(F.lit(0).alias(k) for k in kinds))
+    days = daily.unionByName(quiet).groupBy("day", "plan").agg(*(F.sum(k).alias(k) for k in kinds))
+    net = F.col("opened") + F.col("moved_in") - F.col("closed") - F.col("moved_out")
+    at_end = F.sum(net).over(Window.partitionBy("plan").orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    return days.withColumn("at_end", at_end).withColumn("at_start", F.col("at_end") - net).where(
+        F.col("day").between(start, end) & (F.greatest("at_start", "at_end", *kinds) > 0)
+    ).select("day", "plan", "at_start", *kinds, "at_end")
+
+
 # ---------------------------------------------------------------- identity
 
 

@@ -1,4 +1,4 @@
-"""Jobs on how users move through the sites: visits, active users, purchase funnels, revenue by plan.
+"""Jobs on how users move through the sites: visits, active users, purchase funnels, common audiences, revenue by plan.
 
 All of them read the at-least-once feed directly and come out the same
 however often an action was delivered. A user's rows are split by hour, so
@@ -15,6 +15,7 @@ from dedupkit.functions.time import utc_date
 from dedupkit.operators import rows, timeline
 from dedupkit.plans.accounts import account_history
 from dedupkit.plans.actions import actions, known_users
+from dedupkit.plans.common import write_result
 
 VISIT_GAP = 30 * 60
 FUNNEL_SECONDS = 24 * 3600
@@ -74,3 +75,22 @@ def revenue_by_plan_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame
     return with_plan.groupBy("plan", "currency").agg(
         F.count("*").alias("purchases"), F.count_distinct("account_id").alias("buyers"), F.sum("amount").cast("decimal(38,2)").alias("revenue")
     )
+
+
+def site_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per two sites with common users: how many, and their share of all users of either site.
+
+    Users are first counted by the exact set of sites they use. Pairs are made
+    once for each set, not for each user.
+    """
+    used = known_users(actions(spark, data_dir)).select("user_id", "site_id").distinct()
+    sets = used.groupBy("user_id").agg(F.sort_array(F.collect_list("site_id")).alias("sites")).groupBy("sites").agg(F.count("*").alias("users"))
+    sets = write_result(sets, "site_sets")
+    audience = sets.select(F.explode("sites").alias("site"), "users").groupBy("site").agg(F.sum("users").alias("users"))
+    first = sets.select("sites", "users", F.posexplode("sites").alias("at", "site_a"))
+    later = F.expr("slice(sites, at + 2, size(sites))")
+    shared = first.select("site_a", F.explode(later).alias("site_b"), "users").groupBy("site_a", "site_b").agg(F.sum("users").alias("shared_users"))
+    of_a, of_b = (audience.select(F.col("site").alias(f"site_{x}"), F.col("users").alias(f"users_{x}")) for x in "ab")
+    return shared.join(of_a, "site_a").join(of_b, "site_b").select(
+        "site_a", "site_b", "shared_users", (F.col("shared_users") / (F.col("users_a") + F.col("users_b") - F.col("shared_users"))).alias("similarity")
+    )
