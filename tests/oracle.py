@@ -19,6 +19,7 @@ import duckdb
 TABLES = [
     "user_actions", "delivery_batches", "batch_manifests", "account_versions", "account_snapshot", "device_status",
     "counter_blocks", "sites", "events", "lineitem", "orders", "documents", "customer",
+    "posts", "post_ratings",
 ]
 
 
