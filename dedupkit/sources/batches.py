@@ -3,17 +3,19 @@
 Layout of a batch table::
 
     <table>/token=<t>/attempt=<run>/part-*.parquet
-    <table>/token=<t>/attempt=<run>/_SUCCESS
-
-A token is complete when one of its attempt folders holds a ``_SUCCESS``
-marker. Loading writes every pending token of the input in one Spark job
-(``partitionBy``, append mode, a fresh attempt id per run), then writes the
-markers once the job has committed. A crash before the markers leaves an
+    <table>/token=<t>/attempt=<run>/_SUCCESS           marker of a batch stored on its own
+    <table>/_complete/run=<run>/part-*.parquet         markers of all batches stored by one run
+
+``append_once`` stores one batch and marks its folder. ``append_batches``
+stores every pending token of its input in one Spark job (``partitionBy``,
+append mode, a fresh attempt id per run) and, once the job has committed,
+marks all folders it wrote in one list, written and read by Spark: a file for
+every marker would take the driver longer than the load. A table with such
+lists keeps all its markers there. A crash before the marker leaves an
 attempt folder without one: readers ignore it and the next load writes the
 token again under a new attempt, so nothing is ever deleted or overwritten
-and a retry can neither lose nor double rows. Tokens must be non-NULL and
-path-safe (a NULL token would be stored under Spark's default partition name
-and never match as complete).
+and a retry can neither lose nor double rows. NULL and empty tokens share the
+folder, and the name, that Spark gives to such partitions.
 """
 
 from __future__ import annotations
@@ -21,13 +23,17 @@ from __future__ import annotations
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dedupkit.sources import fs
 
 MARKER = "_SUCCESS"
+#: A marker in a list: the token, the attempt that completed it, and its folder.
+_MARKERS = "token string, attempt string, folder string"
+_LEVELS = "token string, attempt string"
+_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _token_of(attempt_dir: str) -> str:
@@ -35,12 +41,36 @@ def _token_of(attempt_dir: str) -> str:
     return unquote(part.split("=", 1)[1])
 
 
+def _token(col: str) -> Column:
+    """The token as its folder names it."""
+    text = F.col(col).cast("string")
+    return F.when(text != "", text).otherwise("__HIVE_DEFAULT_PARTITION__")
+
+
+def _marker_lists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The markers that runs of ``append_batches`` wrote; None for a table without such lists."""
+    written = fs.glob(spark, f"{path.rstrip('/')}/_complete/run=*/{MARKER}")
+    return spark.read.schema(_MARKERS).parquet(*(w.rsplit("/", 1)[0] for w in written)) if written else None
+
+
+def _add_marker_list(markers: DataFrame, path: str, run: str) -> None:
+    markers.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/_complete/run={run}")
+    fs.touch(markers.sparkSession, f"{path.rstrip('/')}/_complete/run={run}/{MARKER}")
+
+
 def committed_attempts(spark: SparkSession, path: str) -> dict[str, str]:
     """Map of complete token to the folder of its committed attempt.
 
     If concurrent writers committed a token twice, the smallest attempt id is
     taken, so every reader sees the same rows.
     """
+    listed = _marker_lists(spark, path)
+    if listed is not None:
+        return {r["token"]: r["folder"] for r in listed.groupBy("token").agg(F.min_by("folder", "attempt").alias("folder")).collect()}
+    return _marked_folders(spark, path)
+
+
+def _marked_folders(spark: SparkSession, path: str) -> dict[str, str]:
     found: dict[str, str] = {}
     for marker in sorted(fs.glob(spark, f"{path.rstrip('/')}/token=*/attempt=*/{MARKER}")):
         folder = marker.rsplit("/", 1)[0]
@@ -48,6 +78,14 @@ def committed_attempts(spark: SparkSession, path: str) -> dict[str, str]:
     return found
 
 
+def _written_folders(spark: SparkSession, path: str, run: str) -> DataFrame:
+    """The folders that hold files of a run. Spark lists them in parallel and opens none."""
+    files = spark.read.format("binaryFile").schema(f"{_FILES}, {_LEVELS}").option("pathGlobFilter", "*.parquet").load(path)
+    return files.where(F.col("attempt") == run).select(
+        _token("token").alias("token"), "attempt", F.regexp_replace("path", "/[^/]*$", "").alias("folder")
+    ).distinct()
+
+
 def append_batches(df: DataFrame, path: str, token_col: str) -> list[str]:
     """Store the rows of every token of ``df`` not yet complete in ``path``.
 
@@ -60,15 +98,22 @@ def append_batches(df: DataFrame, path: str, token_col: str) -> list[str]:
     if reserved:
         raise ValueError(f"columns {sorted(reserved)} name the folder levels of a batch table; rename them first")
     spark = df.sparkSession
-    done = list(committed_attempts(spark, path))
-    pending = df
-    if done:
-        finished = spark.createDataFrame([(t,) for t in done], "__token string")
-        pending = df.join(finished, df[token_col] == finished["__token"], "left_anti")
+    done = _marker_lists(spark, path)
+    if done is None:
+        marked = [(t, f.rsplit("attempt=", 1)[1], f) for t, f in _marked_folders(spark, path).items()]
+        if marked:
+            _add_marker_list(spark.createDataFrame(marked, _MARKERS), path, uuid.uuid4().hex)
+            done = _marker_lists(spark, path)
+    pending = df.withColumn("token", _token(token_col))
+    if done is not None:
+        finished = done.select("token").distinct()
+        # Most repeated deliveries hold nothing new, which their tokens alone tell.
+        if pending.select("token").distinct().join(finished, "token", "left_anti").isEmpty():
+            return []
+        pending = pending.join(finished, "token", "left_anti")
     run = uuid.uuid4().hex
     (
-        pending.withColumn("token", F.col(token_col))
-        .withColumn("attempt", F.lit(run))
+        pending.withColumn("attempt", F.lit(run))
         # Few files per token; adaptive execution splits a token holding many rows.
         .hint("rebalance", "token")
         .write.mode("append")
@@ -78,9 +123,8 @@ def append_batches(df: DataFrame, path: str, token_col: str) -> list[str]:
         .partitionBy("token", "attempt")
         .parquet(path)
     )
-    written = fs.glob(spark, f"{path.rstrip('/')}/token=*/attempt={run}")
-    fs.touch_all(spark, [f"{folder}/{MARKER}" for folder in written])
-    return sorted(_token_of(f"{folder}/") for folder in written)
+    _add_marker_list(_written_folders(spark, path, run), path, run)
+    return sorted(r["token"] for r in _marker_lists(spark, path).where(F.col("attempt") == run).select("token").collect())
 
 
 def append_once(df: DataFrame, path: str, token: str) -> bool:
@@ -95,12 +139,20 @@ def append_once(df: DataFrame, path: str, token: str) -> bool:
         return False
     folder = f"{path.rstrip('/')}/token={token}/attempt={uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(folder)
-    fs.touch(spark, f"{folder}/{MARKER}")
+    if _marker_lists(spark, path) is None:
+        fs.touch(spark, f"{folder}/{MARKER}")
+    else:
+        run = folder.rsplit("attempt=", 1)[1]
+        _add_marker_list(spark.createDataFrame([(token, run, folder)], _MARKERS), path, run)
     return True
 
 
 def committed_attempts_for(spark: SparkSession, path: str, token: str) -> dict[str, str]:
     """Like ``committed_attempts`` but looks at one token only."""
+    listed = _marker_lists(spark, path)
+    if listed is not None:
+        first = listed.where(F.col("token") == token).orderBy("attempt").first()
+        return {token: first["folder"]} if first else {}
     found = sorted(fs.glob(spark, f"{path.rstrip('/')}/token={token}/attempt=*/{MARKER}"))
     return {token: found[0].rsplit("/", 1)[0]} if found else {}
 
@@ -111,10 +163,27 @@ def read_committed(spark: SparkSession, path: str, schema: StructType | str) ->
     Attempt folders without a marker contribute nothing; a table with no
     complete token (or no folder at all) gives zero rows.
     """
-    folders = list(committed_attempts(spark, path).values())
+    declared = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    listed = _marker_lists(spark, path)
+    if listed is not None:
+        return _read_listed(spark, path, declared, listed)
+    folders = list(_marked_folders(spark, path).values())
     if not folders:
-        return spark.createDataFrame([], schema if isinstance(schema, StructType) else StructType.fromDDL(schema))
-    return spark.read.schema(schema).parquet(*folders)
+        return spark.createDataFrame([], declared)
+    return spark.read.schema(declared).parquet(*folders)
+
+
+def _read_listed(spark: SparkSession, path: str, schema: StructType, listed: DataFrame) -> DataFrame:
+    """The rows of the listed folders, found by the attempts that completed them: one for all batches of a run."""
+    levels = StructType.fromDDL(_LEVELS)
+    attempts = [r["attempt"] for r in listed.select("attempt").distinct().collect()]
+    found = spark.read.schema(StructType([*schema.fields, *levels.fields])).parquet(path).where(F.col("attempt").isin(attempts))
+    if len(attempts) > 1:
+        first = listed.groupBy("token").agg(F.min("attempt").alias("__first"), F.max("attempt").alias("__last"))
+        twice = first.where("__first < __last").drop("__last")
+        if not twice.isEmpty():
+            found = found.withColumn("token", _token("token")).join(twice, "token", "left").where(F.col("__first").isNull() | (F.col("attempt") == F.col("__first")))
+    return found.select(*schema.fieldNames())
 
 
 def compact_log(

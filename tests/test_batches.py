@@ -134,3 +134,27 @@ def test_json_landing_quarantines_malformed_lines(spark):
     assert got == [(1, "12.50", ["a"]), (2, "None", None)]
     bad = sorted(r["line"] for r in spark.read.parquet(quarantine).collect())
     assert bad == sorted(lines[2:])
+
+
+def test_one_marker_file_however_many_tokens(spark, monkeypatch):
+    from dedupkit.sources import fs
+
+    made = []
+    touch = fs.touch
+    monkeypatch.setattr(fs, "touch", lambda spark, path: (made.append(path), touch(spark, path)))
+    path = tempfile.mkdtemp(prefix="batches-")
+    df = spark.range(40).select(F.concat(F.lit("t:"), "id").alias("batch"), F.col("id").cast("int"), F.lit("a").alias("val"))
+    assert len(append_batches(df, path, "batch")) == 40
+    assert len(made) == 1
+    assert rows_of(read_committed(spark, path, SCHEMA)) == rows_of(df)
+
+
+def test_single_batches_and_runs_share_a_table(spark):
+    path = tempfile.mkdtemp(prefix="batches-")
+    df = spark.createDataFrame([("01", 1, "a"), (None, 2, "b"), ("", 3, "c"), ("x y", 4, "d")], SCHEMA)
+    assert append_once(df.where("id = 1"), path, "01")
+    assert len(append_batches(df, path, "batch")) == 2
+    assert append_batches(df, path, "batch") == []
+    assert not append_once(df, path, "x y") and append_once(df.where("id = 1"), path, "1")
+    assert rows_of(read_committed(spark, path, SCHEMA).na.fill("")) == rows_of(df.union(df.where("id = 1")).na.fill(""))
+    assert set(committed_attempts(spark, path)) == {"01", "1", "x y", "__HIVE_DEFAULT_PARTITION__"}
