@@ -26,6 +26,8 @@ from dedupkit.sources import fs
 from dedupkit.sources.batches import MARKER, committed_attempts, committed_attempts_for, read_committed
 
 LOG = "load string, received_rows bigint, new_keys bigint, known_keys bigint"
+#: Words of 64 bits that a load sends to all tasks at most.
+MAX_WORDS = 1 << 20
 
 
 def load_log(spark: SparkSession, path: str) -> DataFrame:
@@ -47,26 +49,37 @@ def _finish(entry: DataFrame, folder: str) -> None:
     fs.touch(entry.sparkSession, f"{folder}/{MARKER}")
 
 
+def _maybe_among(stored: DataFrame, incoming: DataFrame, received: int) -> DataFrame:
+    """The rows of ``stored`` whose ``__key`` may occur in ``incoming``: all that do, and few others.
+
+    Each incoming key sets one of 16 bits a key, found by its hash. The words of bits are sent
+    to all tasks; there are at most ``MAX_WORDS``, with which more keys only let more rows pass.
+    """
+    words = min(MAX_WORDS, received // 4 + 1)
+    slot = F.pmod(F.xxhash64("__key"), F.lit(words * 64))
+    word, bit = F.shiftright(slot, 6).alias("__word"), (slot % 64).cast("int").alias("__bit")
+    bits = incoming.select(word, bit).groupBy("__word").agg(F.bit_or(F.expr("shiftleft(1L, __bit)")).alias("__bits"))
+    return stored.select("__key", word, bit).join(F.broadcast(bits), "__word").where("getbit(__bits, __bit) = 1").select("__key")
+
+
 def load_new(df: DataFrame, path: str, load: str, keys: Sequence[str], by: Sequence[Column]) -> bool:
     """Add the first row by ``by`` of each key of ``df`` that the table lacks.
 
     Returns False, and changes nothing, if ``load`` was finished before.
-    Stored rows are first reduced to the incoming keys, so only those are
-    shuffled again, however large the table has grown.
+    Incoming rows are shuffled once, as the first of their keys, and of the
+    stored keys only those that may be among the incoming ones, however large
+    the table has grown.
     """
     spark, root = df.sparkSession, path.rstrip("/")
     if committed_attempts_for(spark, f"{root}/log", load):
         return False
     key = key_struct(keys)
     incoming = df.withColumn("__key", key)
-    stored = loaded_rows(spark, path, df.schema).select(key.alias("__key"))
-    known = stored.join(incoming.select("__key").distinct(), "__key", "left_semi")
+    received, distinct = df.agg(F.count("*"), F.count_distinct(key)).first()
+    stored = _maybe_among(loaded_rows(spark, path, df.schema).select(key.alias("__key")), incoming, received)
     attempt = f"attempt={uuid.uuid4().hex}"
     folder = f"{root}/rows/{attempt}"
-    keep_top(incoming.join(known, "__key", "left_anti").drop("__key"), keys, by).write.mode("errorifexists").parquet(folder)
+    keep_top(incoming, ["__key"], by).join(stored, "__key", "left_anti").select(*df.columns).write.mode("errorifexists").parquet(folder)
     added = spark.read.schema(df.schema).parquet(folder).count()
-    entry = df.agg(F.count("*").alias("received_rows"), F.count_distinct(key).alias("keys")).select(
-        F.lit(load).alias("load"), "received_rows", F.lit(added).cast("bigint").alias("new_keys"), (F.col("keys") - added).alias("known_keys")
-    )
-    _finish(entry, f"{root}/log/token={load}/{attempt}")
+    _finish(spark.createDataFrame([(load, received, added, distinct - added)], LOG), f"{root}/log/token={load}/{attempt}")
     return True

@@ -78,3 +78,12 @@ def test_batches_are_reconciled_with_their_newest_manifest(spark, tmp_path):
     }
     aside = spark.read.parquet(f"{tmp_path}/aside").groupBy("batch_id", "reason").count().collect()
     assert sorted(map(tuple, aside)) == [("altered", "content_differs", 3), ("lost", "rows_differ", 3)]
+
+
+def test_stored_keys_are_filtered_before_they_are_shuffled(spark, monkeypatch):
+    stored = spark.range(20_000).select(F.struct("id").alias("__key"))
+    incoming = spark.range(19_900, 20_100).select(F.struct("id").alias("__key"))
+    found = {r["__key"]["id"] for r in loads._maybe_among(stored, incoming, 200).collect()}
+    assert set(range(19_900, 20_000)) <= found and len(found) < 3_000
+    monkeypatch.setattr(loads, "MAX_WORDS", 1)
+    assert set(range(19_900, 20_000)) <= {r["__key"]["id"] for r in loads._maybe_among(stored, incoming, 200).collect()}
