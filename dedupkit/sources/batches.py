@@ -2,17 +2,19 @@
 
 Layout of a batch table::
 
-    <table>/token=<t>/attempt=<run>/part-*.parquet
-    <table>/token=<t>/attempt=<run>/_SUCCESS           marker of a batch stored on its own
-    <table>/_complete/run=<run>/part-*.parquet         markers of all batches stored by one run
+    <table>/token=<t>/attempt=<run>/part-*.parquet     a batch stored on its own
+    <table>/token=<t>/attempt=<run>/_SUCCESS           its marker
+    <table>/attempt=<run>/token=<t>/part-*.parquet     the batches stored by one run
+    <table>/_complete/run=<run>/part-*.parquet         their markers
 
 ``append_once`` stores one batch and marks its folder. ``append_batches``
-stores every pending token of its input in one Spark job (``partitionBy``,
-append mode, a fresh attempt id per run) and, once the job has committed,
-marks all folders it wrote in one list, written and read by Spark: a file for
-every marker would take the driver longer than the load. A table with such
-lists keeps all its markers there. A crash before the marker leaves an
-attempt folder without one: readers ignore it and the next load writes the
+stores every pending token of its input in one Spark job (``partitionBy`` in
+a fresh folder per run) and, once the job has committed, marks all folders it
+wrote in one list, written and read by Spark: a file for every marker would
+take the driver longer than the load. As a run has a folder of its own, a
+batch takes a single new folder, and loads and readers list no other run. A
+table with such lists keeps all its markers there. A crash before the marker
+leaves an attempt without one: readers ignore it and the next load writes the
 token again under a new attempt, so nothing is ever deleted or overwritten
 and a retry can neither lose nor double rows. NULL and empty tokens share the
 folder, and the name, that Spark gives to such partitions.
@@ -80,12 +82,28 @@ def _marked_folders(spark: SparkSession, path: str) -> dict[str, str]:
 
 def _written_folders(spark: SparkSession, path: str, run: str) -> DataFrame:
     """The folders that hold files of a run. Spark lists them in parallel and opens none."""
-    files = spark.read.format("binaryFile").schema(f"{_FILES}, {_LEVELS}").option("pathGlobFilter", "*.parquet").load(path)
-    return files.where(F.col("attempt") == run).select(
-        _token("token").alias("token"), "attempt", F.regexp_replace("path", "/[^/]*$", "").alias("folder")
+    files = spark.read.format("binaryFile").schema(f"{_FILES}, token string").option("pathGlobFilter", "*.parquet").load(_run_folder(path, run))
+    return files.select(
+        _token("token").alias("token"), F.lit(run).alias("attempt"), F.regexp_replace("path", "/[^/]*$", "").alias("folder")
     ).distinct()
 
 
+def _run_folder(path: str, run: str) -> str:
+    return f"{path.rstrip('/')}/attempt={run}"
+
+
+def write_run(df: DataFrame, path: str, token_col: str, run: str) -> None:
+    """Write ``df`` as the batches of one run, without markers: readers ignore them until they are marked."""
+    (
+        df.withColumn("token", _token(token_col))
+        # Few files per token; adaptive execution splits a token holding many rows.
+        .hint("rebalance", "token")
+        .write.mode("errorifexists")
+        .partitionBy("token")
+        .parquet(_run_folder(path, run))
+    )
+
+
 def append_batches(df: DataFrame, path: str, token_col: str) -> list[str]:
     """Store the rows of every token of ``df`` not yet complete in ``path``.
 
@@ -112,17 +130,7 @@ def append_batches(df: DataFrame, path: str, token_col: str) -> list[str]:
             return []
         pending = pending.join(finished, "token", "left_anti")
     run = uuid.uuid4().hex
-    (
-        pending.withColumn("attempt", F.lit(run))
-        # Few files per token; adaptive execution splits a token holding many rows.
-        .hint("rebalance", "token")
-        .write.mode("append")
-        # Tasks commit straight into their attempt folders; readers trust only
-        # the markers written below, so a half-committed job is never read.
-        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-        .partitionBy("token", "attempt")
-        .parquet(path)
-    )
+    write_run(pending, path, token_col, run)
     _add_marker_list(_written_folders(spark, path, run), path, run)
     return sorted(r["token"] for r in _marker_lists(spark, path).where(F.col("attempt") == run).select("token").collect())
 
@@ -174,11 +182,17 @@ def read_committed(spark: SparkSession, path: str, schema: StructType | str) ->
 
 
 def _read_listed(spark: SparkSession, path: str, schema: StructType, listed: DataFrame) -> DataFrame:
-    """The rows of the listed folders, found by the attempts that completed them: one for all batches of a run."""
-    levels = StructType.fromDDL(_LEVELS)
-    attempts = [r["attempt"] for r in listed.select("attempt").distinct().collect()]
-    found = spark.read.schema(StructType([*schema.fields, *levels.fields])).parquet(path).where(F.col("attempt").isin(attempts))
-    if len(attempts) > 1:
+    """The rows of the listed folders. Those of a run are found by its folder, one for all its batches."""
+    in_run = F.col("folder").rlike("/attempt=[^/]*/token=[^/]*$")
+    runs = [_run_folder(path, r["attempt"]) for r in listed.where(in_run).select("attempt").distinct().collect()]
+    single = [r["folder"] for r in listed.where(~in_run).select("folder").distinct().collect()]
+    stored = StructType([*schema.fields, *StructType.fromDDL(_LEVELS).fields])
+    # The two kinds have their folder levels in different order, which one read does not take.
+    parts = [spark.read.schema(stored).option("basePath", path).parquet(*folders).select(*stored.fieldNames()) for folders in (runs, single) if folders]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    found = parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0]
+    if len(runs) + len(single) > 1:
         first = listed.groupBy("token").agg(F.min("attempt").alias("__first"), F.max("attempt").alias("__last"))
         twice = first.where("__first < __last").drop("__last")
         if not twice.isEmpty():

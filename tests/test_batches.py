@@ -149,6 +149,29 @@ def test_one_marker_file_however_many_tokens(spark, monkeypatch):
     assert rows_of(read_committed(spark, path, SCHEMA)) == rows_of(df)
 
 
+def test_one_folder_for_each_batch_of_a_run(spark):
+    path = tempfile.mkdtemp(prefix="batches-")
+    df = spark.range(40).select(F.concat(F.lit("t"), F.col("id") % 20).alias("batch"), F.col("id").cast("int"), F.lit("a").alias("val"))
+    append_batches(df.where("id % 20 < 15"), path, "batch")
+    append_batches(df, path, "batch")
+    folders = [d for _, names, _ in os.walk(path) for d in names if d.startswith(("token=", "attempt="))]
+    assert len(folders) == 20 + 2
+    assert rows_of(read_committed(spark, path, SCHEMA)) == rows_of(df)
+
+
+def test_a_batch_completed_by_two_runs_is_read_once(spark):
+    from dedupkit.sources import batches
+
+    path = tempfile.mkdtemp(prefix="batches-")
+    df = spark.createDataFrame([("t1", 1, "a"), ("t1", 2, "b"), (None, 3, "c")], SCHEMA)
+    for run in ("r1", "r2"):
+        batches.write_run(df, path, "batch", run)
+    assert committed_attempts(spark, path) == {}
+    for run in ("r1", "r2"):
+        batches._add_marker_list(batches._written_folders(spark, path, run), path, run)
+    assert rows_of(read_committed(spark, path, SCHEMA).na.fill("")) == rows_of(df.na.fill(""))
+
+
 def test_single_batches_and_runs_share_a_table(spark):
     path = tempfile.mkdtemp(prefix="batches-")
     df = spark.createDataFrame([("01", 1, "a"), (None, 2, "b"), ("", 3, "c"), ("x y", 4, "d")], SCHEMA)
